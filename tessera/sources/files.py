@@ -52,7 +52,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a folder of headered CSV files, one subfolder per partition value if asked."""
-    writer = df.write.mode("overwrite").option("header", "true").option("escape", '"')
+    writer = (df.write.mode("overwrite").option("header", "true").option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

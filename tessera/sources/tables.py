@@ -48,12 +48,17 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
 
 
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                      replace: bool = True) -> DataFrame:
-    """Make files queryable in place as an unmanaged table; dropping it keeps the files."""
+                      replace: bool = True, schema: str | None = None,
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Make files queryable in place as an unmanaged table; dropping it keeps the files.
+
+    CSV needs a declared ``schema``, or every column is read as text.
+    """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    options = {"header": "true"} if fmt == "csv" else {}
-    return spark.catalog.createTable(name, path=path, source=fmt, **options)
+    opts = dict(options or ({"header": "true"} if fmt == "csv" else {}))
+    struct = spark.createDataFrame([], schema).schema if schema else None
+    return spark.catalog.createTable(name, path=path, source=fmt, schema=struct, **opts)
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType, fmt: str = "parquet",
