@@ -70,3 +70,18 @@ def create_table(spark: SparkSession, name: str, schema: StructType, fmt: str =
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file (metadata, markers) on any Hadoop file system."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file written by ``write_text``."""
+    return spark.read.text(path, wholetext=True).first()[0]
