@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import compute_partitions
+
 CANDIDATE_SCHEMA = "route_id BIGINT, candidate INT, tour ARRAY<STRING>, length DOUBLE"
 
 
@@ -150,7 +152,12 @@ def optimize_routes(points: DataFrame, population: int = 50, selection: float =
                              "tour": [list(names[t]) for t, _ in found],
                              "length": [length for _, length in found]})
 
+    # The search is CPU-bound on little data: an explicit hash repartition by
+    # route keeps one task per core instead of letting adaptive execution
+    # coalesce the few input bytes into one partition; the grouping reuses it.
+    parts = compute_partitions(points.sparkSession)
     searched = (small.select("route_id", "stop", "line_no", "x", "y")
+                .repartition(parts, "route_id")
                 .groupBy("route_id").applyInPandas(search, CANDIDATE_SCHEMA))
     listed = (large.groupBy("route_id")
               .agg(F.sort_array(F.collect_list(F.struct("line_no", "stop"))).alias("_s"))

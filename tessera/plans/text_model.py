@@ -22,7 +22,7 @@ from tessera.operators import labels as lab
 from tessera.operators import models as ml
 from tessera.plans.tag_preparation import (MIN_COUNT, SEED, TRAIN_RATIO, prepare_posts,
                                            read_tagged_posts, stratified)
-from tessera.session import run_dir
+from tessera.session import compute_partitions, run_dir
 from tessera.sources.files import write_parquet
 from tessera.sources.schemas import table_path
 
@@ -32,7 +32,7 @@ TOP_K = 5
 
 def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
                       dim: int = ml.EMBEDDING_DIM, hidden: int = HIDDEN_UNITS,
-                      max_iter: int = 200, seed: int = SEED) -> tuple[DataFrame, str]:
+                      max_iter: int = 100, seed: int = SEED) -> tuple[DataFrame, str]:
     """Train and save; returns (one-row summary, bundle folder)."""
     prepared = prepare_posts(posts, MIN_COUNT)
     index = lab.label_index(prepared).persist()
@@ -47,6 +47,9 @@ def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
                   f"{staging}/features")
     staged = spark.read.parquet(f"{staging}/features")
     train, test = staged.where("split = 'train'"), staged.where("split = 'test'")
+    # Every optimiser pass is a distributed aggregate over the training rows;
+    # spread them over all cores even when the staged file is small.
+    train = train.repartition(compute_partitions(spark)).persist()
     mlp = ml.train_text_classifier(train, dim, len(labels), hidden=hidden, max_iter=max_iter, seed=seed)
     scored = mlp.transform(test)
     acc = ml.accuracy(scored, "label_index", "prediction")
@@ -58,6 +61,7 @@ def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
     params = {"dim": dim, "hidden": hidden, "max_iter": max_iter, "seed": seed,
               "min_count": MIN_COUNT, "train_ratio": TRAIN_RATIO}
     folder = ml.save_bundle(spark, model, root, params, labels, history)
+    train.unpersist()
     summary = spark.createDataFrame(
         [(len(labels), n.get("train", 0), n.get("test", 0), acc)],
         "n_labels BIGINT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE")

@@ -55,3 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy stages: at least one task per core of the cluster."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
