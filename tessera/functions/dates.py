@@ -52,6 +52,12 @@ def in_hours(c: Column | str, start: int = 22, end: int = 4) -> Column:
     return (h >= start) & (h <= end)
 
 
+def calendar_parts(c: Column | str) -> Column:
+    """Struct of year, month and hour (24-hour clock) of a timestamp."""
+    ts = _col(c)
+    return F.struct(F.year(ts).alias("year"), F.month(ts).alias("month"), F.hour(ts).alias("hour"))
+
+
 def utc_day(ms: Column | str) -> Column:
     """Epoch milliseconds to the UTC calendar date, rounding down."""
     return F.date_from_unix_date(F.floor(_col(ms) / MILLIS_PER_DAY).cast("int"))

@@ -83,6 +83,11 @@ def unavailable(picks: DataFrame, name_chars: int = 30) -> DataFrame:
             .select(F.col("barcode").alias("id"), shorten("name", name_chars).alias("name")))
 
 
+def stock_report(picks: DataFrame, name_chars: int = 30) -> tuple[DataFrame, DataFrame]:
+    """(in stock, unavailable): together they cover every pick exactly once."""
+    return in_stock(picks, name_chars), unavailable(picks, name_chars)
+
+
 def product_breadcrumbs(bundles: DataFrame) -> DataFrame:
     """One row per listed product with its bundle's name and a four-step breadcrumb."""
     attrs = F.col("p.AdditionalAttributes")

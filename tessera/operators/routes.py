@@ -28,6 +28,34 @@ def route_points(stops: DataFrame) -> DataFrame:
             .select("route_id", "stop", "_p.line_no", "_p.x", "_p.y"))
 
 
+def read_points(spark, path: str) -> DataFrame:
+    """Stop files as (route, line_no, stop, x, y), one route per file.
+
+    Each file holds a count line, then that many ``name;x;y`` lines with
+    integer coordinates; later lines are ignored. The file path names the
+    route. Files are read whole, one task per file, in parallel across files.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("route"), F.split(F.col("value"), r"\r?\n").alias("_lines"))
+    declared = F.trim(F.get(F.col("_lines"), 0)).try_cast("int")
+    body = F.slice("_lines", 2, F.greatest(declared, F.lit(0)))
+    rows = files.select("route", F.posexplode(body).alias("_pos", "_line"))
+    parts = F.split(F.trim("_line"), ";")
+    return rows.select("route", (F.col("_pos") + 1).cast("int").alias("line_no"),
+                       F.get(parts, 0).alias("stop"),
+                       F.get(parts, 1).try_cast("int").alias("x"),
+                       F.get(parts, 2).try_cast("int").alias("y"))
+
+
+def locate_stops(tours: DataFrame, points: DataFrame, group: str = "route_id") -> DataFrame:
+    """Adds x and y to each (group, stop) of ``tours``; a stop without a point is an error."""
+    located = tours.join(points.select(group, "stop", F.col("x").alias("_x"), F.col("y").alias("_y")),
+                         [group, "stop"], "left")
+    missing = F.raise_error(F.concat(F.lit("unknown stop: "), F.col("stop")))
+    return (located.withColumn("x", F.when(F.col("_x").isNotNull(), F.col("_x")).otherwise(missing))
+            .withColumn("y", F.col("_y")).drop("_x", "_y"))
+
+
 def _leg(x1, y1, x2, y2):
     return F.sqrt((x2 - x1) ** 2 + (y2 - y1) ** 2)
 
