@@ -101,8 +101,12 @@ def latest_response(rows: DataFrame, time_col: str = "requested_at",
 
 
 def top_ranked(listing: DataFrame, n: int = 50) -> DataFrame:
-    """The first n records, in payload order, whose rank is present and at most n."""
-    return (listing.where(F.col("rank").isNotNull() & (F.col("rank") <= n))
+    """The first n records of one listing, in payload order, whose rank is present and at most n.
+
+    A listing stored more than once counts once.
+    """
+    return (listing.dropDuplicates(["position"])
+            .where(F.col("rank").isNotNull() & (F.col("rank") <= n))
             .orderBy("position").limit(n)
             .select("position", "id", "rank"))
 

@@ -129,7 +129,7 @@ def fit_text_features(train: DataFrame, text: str, dim: int = EMBEDDING_DIM) ->
 
 
 def train_text_classifier(features: DataFrame, n_features: int, n_labels: int,
-                          label: str = "label_index", hidden: int = 64, max_iter: int = 100,
+                          label: str = "label_index", hidden: int = 64, max_iter: int = 50,
                           seed: int = 0):
     """One hidden layer of ``hidden`` units and a softmax output over ``n_labels``."""
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label,

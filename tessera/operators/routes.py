@@ -96,18 +96,16 @@ def tour_length(order: np.ndarray, dist: np.ndarray) -> float:
     return float(dist[order, np.roll(order, -1)].sum())
 
 
-def _lengths(pop: np.ndarray, dist: np.ndarray) -> np.ndarray:
-    return dist[pop, np.roll(pop, -1, axis=1)].sum(axis=1)
-
-
-def _first_occurrences(seq: np.ndarray, n: int) -> np.ndarray:
+def _first_occurrences(seq: np.ndarray, n: int, offsets: np.ndarray) -> np.ndarray:
     """Per row, the first occurrence of each of the n stops, in sequence order."""
     rows, width = seq.shape
-    order = np.argsort(seq * width + np.arange(width), axis=1, kind="stable")
+    order = np.argsort(seq * width + offsets, axis=1, kind="stable")
     values = np.take_along_axis(seq, order, axis=1)
-    first = np.ones_like(values, dtype=bool)
-    first[:, 1:] = values[:, 1:] != values[:, :-1]
-    kept = np.sort(order[first].reshape(rows, n), axis=1)
+    first = np.empty_like(values, dtype=bool)
+    first[:, 0] = True
+    np.not_equal(values[:, 1:], values[:, :-1], out=first[:, 1:])
+    kept = order[first].reshape(rows, n)
+    kept.sort(axis=1)
     return np.take_along_axis(seq, kept, axis=1)
 
 
@@ -126,12 +124,16 @@ def evolve_tours(names: np.ndarray, xy: np.ndarray, rng: np.random.Generator, po
     n = len(names)
     diff = xy[:, None, :] - xy[None, :, :]
     dist = np.sqrt((diff ** 2).sum(axis=2))
+    successor = np.roll(np.arange(n), -1)
     pop = rng.permuted(np.tile(np.arange(n), (population, 1)), axis=1)
     keep = max(1, min(population, int(population * selection)))
     n_children = population - keep
     half = n // 2
+    base = np.tile(np.arange(n), (n_children, 1))
+    offsets = np.arange(2 * n)
+    rows = np.arange(n_children)
     for _ in range(generations):
-        lengths = _lengths(pop, dist)
+        lengths = dist[pop, pop[:, successor]].sum(axis=1)
         order = np.argsort(lengths, kind="stable")
         if target is not None and lengths[order[0]] <= target:
             break
@@ -141,17 +143,16 @@ def evolve_tours(names: np.ndarray, xy: np.ndarray, rng: np.random.Generator, po
             continue
         a = rng.integers(keep, size=n_children)
         b = (a + rng.integers(1, keep, size=n_children)) % keep if keep > 1 else a
-        rest = rng.permuted(np.tile(np.arange(n), (n_children, 1)), axis=1)
-        seq = np.concatenate([survivors[a, :half], survivors[b, half:], rest], axis=1)
-        children = _first_occurrences(seq, n)
+        seq = np.concatenate([survivors[a, :half], survivors[b, half:],
+                              rng.permuted(base, axis=1)], axis=1)
+        children = _first_occurrences(seq, n, offsets)
         if n > 1:
-            swap = np.flatnonzero(rng.random(n_children) < mutation)
+            swap = rows[rng.random(n_children) < mutation]
             i = rng.integers(n, size=swap.size)
             j = (i + rng.integers(1, n, size=swap.size)) % n
-            ci, cj = children[swap, i].copy(), children[swap, j].copy()
-            children[swap, i], children[swap, j] = cj, ci
+            children[swap, i], children[swap, j] = children[swap, j], children[swap, i]
         pop = np.concatenate([survivors, children], axis=0)
-    final = _lengths(pop, dist)
+    final = dist[pop, pop[:, successor]].sum(axis=1)
     return [(pop[k], float(final[k])) for k in range(len(pop))]
 
 

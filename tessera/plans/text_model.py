@@ -32,7 +32,7 @@ TOP_K = 5
 
 def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
                       dim: int = ml.EMBEDDING_DIM, hidden: int = HIDDEN_UNITS,
-                      max_iter: int = 100, seed: int = SEED) -> tuple[DataFrame, str]:
+                      max_iter: int = 50, seed: int = SEED) -> tuple[DataFrame, str]:
     """Train and save; returns (one-row summary, bundle folder)."""
     prepared = prepare_posts(posts, MIN_COUNT)
     index = lab.label_index(prepared).persist()

@@ -121,3 +121,11 @@ def test_snapshot_rerun_replaces_only_its_date(spark, sf, tmp_path):
     assert spark.read.parquet(f"{root}/rejects").count() == len(duck_rows(plan.API_RESPONSE_REJECTS_SQL, sf))
     per_asset = spark.read.option("header", True).csv(f"{root}/prices")
     assert per_asset.select("asset_id").distinct().count() == first
+
+
+def test_top_ranked_ignores_a_stored_copy(spark):
+    recs = [{"id": f"a{i}", "rank": str(i + 1)} for i in range(3)]
+    body = json.dumps({"data": recs})
+    row = (9, "assets", dt.datetime(2024, 1, 1), 200, body)
+    listing = ops.unwrap_listing(spark.createDataFrame([row, row], RESP), dedupe=False)
+    assert [r.id for r in ops.top_ranked(ops.latest_response(listing), 2).collect()] == ["a0", "a1"]
