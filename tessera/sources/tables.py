@@ -54,8 +54,11 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
 
     CSV needs a declared ``schema``, or every column is read as text.
     """
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if replace and spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+        spark.sql(f"DROP TABLE {name}")
     opts = dict(options or ({"header": "true"} if fmt == "csv" else {}))
     struct = spark.createDataFrame([], schema).schema if schema else None
     return spark.catalog.createTable(name, path=path, source=fmt, schema=struct, **opts)
