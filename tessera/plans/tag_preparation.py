@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import labels as ops
 from tessera.operators.relational import require_columns
 from tessera.operators.splits import assign_batches, split_stratified
-from tessera.session import run_dir
+from tessera.session import run_dir, stage
 from tessera.sources.files import write_parquet
 from tessera.sources.schemas import TAGGED_POST_SCHEMA, table_path
 
@@ -71,7 +71,8 @@ def stratified(posts: DataFrame, seed: int = SEED) -> DataFrame:
 
 def tag_stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seeded stratified train/test split of the surviving posts."""
-    return stratified(prepare_posts(_posts(spark, sf_dir))).select("post_id", "label", "split")
+    prepared = stage(prepare_posts(_posts(spark, sf_dir)), "tag-posts")
+    return stratified(prepared).select("post_id", "label", "split")
 
 
 def export_batches(posts_with_split: DataFrame, out_dir: str, batch_size: int = BATCH_SIZE,
@@ -85,7 +86,8 @@ def export_batches(posts_with_split: DataFrame, out_dir: str, batch_size: int =
 def tag_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole batches of 32 per split, written for export and read back."""
     out = run_dir(spark, "tag-batches")
-    export_batches(stratified(prepare_posts(_posts(spark, sf_dir))), out)
+    prepared = stage(prepare_posts(_posts(spark, sf_dir)), "tag-posts")
+    export_batches(stage(stratified(prepared), "tag-split"), out)
     return spark.read.parquet(out).select("post_id", "title", "label", "split", "batch")
 
 

@@ -22,7 +22,7 @@ from tessera.operators import labels as lab
 from tessera.operators import models as ml
 from tessera.plans.tag_preparation import (MIN_COUNT, SEED, TRAIN_RATIO, prepare_posts,
                                            read_tagged_posts, stratified)
-from tessera.session import compute_partitions, run_dir
+from tessera.session import compute_partitions, run_dir, stage
 from tessera.sources.files import write_parquet
 from tessera.sources.schemas import table_path
 
@@ -34,7 +34,7 @@ def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
                       dim: int = ml.EMBEDDING_DIM, hidden: int = HIDDEN_UNITS,
                       max_iter: int = 50, seed: int = SEED) -> tuple[DataFrame, str]:
     """Train and save; returns (one-row summary, bundle folder)."""
-    prepared = prepare_posts(posts, MIN_COUNT)
+    prepared = stage(prepare_posts(posts, MIN_COUNT), "text-model-posts")
     index = lab.label_index(prepared).persist()
     labels = [r.label for r in index.orderBy("label_index").collect()]
     encoded = lab.encode_labels(stratified(prepared, seed), index).withColumn(

@@ -61,3 +61,16 @@ def compute_partitions(spark: SparkSession) -> int:
     """Partition count for CPU-heavy stages: at least one task per core of the cluster."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
+def stage(df, name: str):
+    """Write ``df`` once as Parquet under a fresh folder of the shared folder and read it back.
+
+    Used where a plan would otherwise recompute an expensive input for each of
+    several passes; the written copy also cuts the lineage, so a lost
+    executor does not send the recomputation back to the source.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
