@@ -145,3 +145,21 @@ def latest_records(df: DataFrame, key: str = "id", updated: str = "updated_on",
     order: Column = F.struct(parsed.isNotNull().alias("ok"), parsed.alias("ts"))
     best = F.max_by(F.struct(*[F.col(c) for c in cols if c != key]), order)
     return df.groupBy(key).agg(best.alias("_row")).select(key, "_row.*").select(*cols)
+
+
+def export_versions(df: DataFrame, key: str = "id", updated: str = "updated_on",
+                    flag: str = "arrest") -> DataFrame:
+    """Per id exported more than once as different rows: versions, update span, flag changes.
+
+    Exact repeats count once. Output: id, versions (distinct rows), first_update
+    and last_update (parsed), flag_changed (the flag differs between versions).
+    Distinct rows first, then one aggregate per id, both combined map-side.
+    """
+    parsed = parse_timestamp(updated)
+    rows = df.distinct()
+    return (rows.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min(parsed).alias("first_update"),
+                 F.max(parsed).alias("last_update"),
+                 (F.count_distinct(F.col(flag)) > 1).alias("flag_changed"))
+            .where(F.col("versions") > 1))

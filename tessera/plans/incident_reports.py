@@ -232,6 +232,12 @@ def incident_latest_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.latest_records(raw.select(*cols))
 
 
+def incident_case_reexports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids exported more than once with different contents, and whether the arrest flag moved."""
+    use_utc(spark)
+    return ops.export_versions(read_incidents(spark, table_path(sf_dir, "incidents")))
+
+
 def incident_distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole-row distinct export."""
     return distinct_rows(read_incidents(spark, table_path(sf_dir, "incidents")))
@@ -351,3 +357,12 @@ UNION ALL SELECT 'question5_output', (SELECT count(*) FROM ({ARRESTS_BY_TYPE_SQL
 """
 
 LOADED_REPORT_COUNTS_SQL = REPORT_ROW_COUNTS_SQL.replace(" AS report,", " AS table_name,")
+
+CASE_REEXPORTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM incidents)
+SELECT id, count(*) AS versions,
+       min(try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p')) AS first_update,
+       max(try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p')) AS last_update,
+       count(DISTINCT arrest) > 1 AS flag_changed
+FROM d GROUP BY id HAVING count(*) > 1
+"""

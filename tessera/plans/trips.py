@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.relational import preview
-from tessera.session import run_dir
+from tessera.session import run_dir, use_utc
 from tessera.sources.files import read_any, write_parquet
 from tessera.sources.jdbc import append_jdbc
 from tessera.sources.schemas import TRIP_SCHEMA, table_path
@@ -39,6 +40,31 @@ def ingest_trips(spark: SparkSession, source: str, url: str, table: str,
                 properties=properties)
 
 
+def zone_daily_summary(trips: DataFrame) -> DataFrame:
+    """Per pickup zone and UTC pickup day: trips, passengers, miles and money, plus odd rows.
+
+    Refunds (negative fares) and trips whose dropoff precedes the pickup are
+    counted separately and still included in the sums; a missing passenger
+    count adds nothing. One partial/final aggregate, so a busy zone is
+    combined in every partition before the shuffle.
+    """
+    return (trips.groupBy("pickup_zone", F.to_date("pickup_at").alias("pickup_day"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers"),
+                 F.sum("trip_distance").alias("miles"),
+                 F.sum("fare_amount").alias("fares"),
+                 F.sum("tip_amount").alias("tips"),
+                 F.sum("total_amount").alias("totals"),
+                 F.count_if(F.col("fare_amount") < 0).alias("refunds"),
+                 F.count_if(F.col("dropoff_at") < F.col("pickup_at")).alias("reversed_times")))
+
+
+def trip_zone_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips, passengers, miles and money per pickup zone and day."""
+    use_utc(spark)
+    return zone_daily_summary(read_trips(spark, table_path(sf_dir, "taxi_trips")))
+
+
 def trip_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first hundred trip rows."""
     return preview(read_trips(spark, table_path(sf_dir, "taxi_trips")), PREVIEW_ROWS)
@@ -50,3 +76,13 @@ def trip_register_external(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TRIPS_SQL = "SELECT * FROM taxi_trips"
+
+ZONE_DAILY_SUMMARY_SQL = """
+SELECT pickup_zone, CAST(timezone('UTC', pickup_at) AS DATE) AS pickup_day, count(*) AS trips,
+       CAST(coalesce(sum(passenger_count), 0) AS BIGINT) AS passengers,
+       sum(trip_distance) AS miles, sum(fare_amount) AS fares, sum(tip_amount) AS tips,
+       sum(total_amount) AS totals,
+       count(*) FILTER (WHERE fare_amount < 0) AS refunds,
+       count(*) FILTER (WHERE dropoff_at < pickup_at) AS reversed_times
+FROM taxi_trips GROUP BY 1, 2
+"""

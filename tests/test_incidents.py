@@ -105,6 +105,7 @@ def test_append_distinct(spark):
     (plan.incident_shift_sql, plan.SHIFTED_DATES_SQL),
     (plan.incident_distinct_rows, plan.DISTINCT_INCIDENT_ROWS_SQL),
     (plan.incident_raw_copy, plan.RAW_INCIDENTS_SQL),
+    (plan.incident_case_reexports, plan.CASE_REEXPORTS_SQL),
 ])
 def test_incident_queries_match_sql(spark, sf, query, sql):
     assert_same_rows(query(spark, sf), sql, sf)

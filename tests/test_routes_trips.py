@@ -86,6 +86,7 @@ def test_large_routes_keep_listed_order(spark):
     (plan.route_points, plan.ROUTE_POINTS_SQL),
     (plan.route_lengths, plan.ROUTE_LENGTHS_SQL),
     (trips.trip_register_external, trips.TRIPS_SQL),
+    (trips.trip_zone_daily_summary, trips.ZONE_DAILY_SUMMARY_SQL),
 ])
 def test_route_and_trip_queries_match_sql(spark, sf, query, sql):
     assert_same_rows(query(spark, sf), sql, sf)
