@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, Normalizer, RegexTokenizer,
-                                SQLTransformer, StringIndexer, VectorAssembler)
+                                SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +71,11 @@ def train_forest(train: DataFrame, features: list[str], label: str, n_trees: int
 
 
 def predict_labels(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``predicted_label`` to rows without a label column."""
-    stages = [s for s in model.stages if not isinstance(s, _indexer_types())]
+    """Adds ``predicted_label``; the label indexer is skipped, so rows need no label column."""
+    stages = [s for s in model.stages if not isinstance(s, StringIndexerModel)]
     return PipelineModel(stages=stages).transform(df)
 
 
-def _indexer_types():
-    from pyspark.ml.feature import StringIndexerModel
-    return (StringIndexerModel,)
-
-
 def accuracy(df: DataFrame, label: str, prediction: str) -> float:
     """Share of rows whose prediction equals the label."""
     row = df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("a")).first()

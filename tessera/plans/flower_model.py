@@ -7,6 +7,8 @@ the samples that await a label.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +56,8 @@ def run_forest_training(spark: SparkSession, samples: DataFrame, model_dir: str,
     test = rows.where((F.col("split") == "test") & _complete(rows))
     model = ml.train_forest(train, MEASUREMENTS, "species", n_trees=N_TREES, seed=seed)
     model.write().overwrite().save(model_dir)
-    write_text(spark, f"{model_dir}/params.json",
-               '{"n_trees": %d, "impurity": "gini", "features": "%s", "seed": %d}'
-               % (N_TREES, ",".join(MEASUREMENTS), seed))
+    params = {"n_trees": N_TREES, "impurity": "gini", "features": MEASUREMENTS, "seed": seed}
+    write_text(spark, f"{model_dir}/params.json", json.dumps(params))
     scored = ml.predict_labels(PipelineModel.load(model_dir), test)
     acc = ml.accuracy(scored, "species", "predicted_label")
     n_train, n_test = train.count(), test.count()

@@ -25,8 +25,14 @@ SEED = 0
 
 
 def read_tagged_posts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if path.endswith(".parquet") else \
-        spark.read.schema(TAGGED_POST_SCHEMA).option("header", "true").csv(path)
+    """Labelled posts from Parquet, or headered CSV with the declared schema.
+
+    Parquet is read with the file's own schema so that a missing required
+    column is reported by the column check instead of turning into NULLs.
+    """
+    if path.rstrip("/").lower().endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.schema(TAGGED_POST_SCHEMA).option("header", "true").csv(path)
 
 
 def prepare_posts(posts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
