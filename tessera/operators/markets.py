@@ -157,13 +157,19 @@ def to_wide(daily: DataFrame, days: list | None = None, asset: str = "asset_id",
             .pivot("_d", labels).agg(F.first(price)))
 
 
-def from_wide(wide: DataFrame, asset: str = "Asset") -> DataFrame:
-    """Back to (asset_id, day, price); empty cells are dropped."""
-    dates = [c for c in wide.columns if c != asset]
+def from_wide(wide: DataFrame) -> DataFrame:
+    """Back to (asset_id, day, price); empty cells are dropped.
+
+    The asset is read from the first column by position, whatever its header
+    says (some exports label it ``Date``); every other column is a date.
+    """
+    asset = wide.columns[0]
+    dates = wide.columns[1:]
     if not dates:
         return wide.sparkSession.createDataFrame([], "asset_id STRING, day DATE, price DOUBLE")
-    typed = wide.select(asset, *[F.col(f"`{c}`").cast("double").alias(c) for c in dates])
-    long = typed.unpivot([asset], dates, "_d", "price")
+    typed = wide.select(F.col(f"`{asset}`").alias("_asset"),
+                        *[F.col(f"`{c}`").cast("double").alias(c) for c in dates])
+    long = typed.unpivot(["_asset"], dates, "_d", "price")
     return (long.where(F.col("price").isNotNull())
-            .select(F.col(asset).alias("asset_id"), F.to_date("_d").alias("day"),
+            .select(F.col("_asset").alias("asset_id"), F.to_date("_d").alias("day"),
                     F.col("price").cast("double")))

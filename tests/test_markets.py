@@ -129,3 +129,8 @@ def test_top_ranked_ignores_a_stored_copy(spark):
     row = (9, "assets", dt.datetime(2024, 1, 1), 200, body)
     listing = ops.unwrap_listing(spark.createDataFrame([row, row], RESP), dedupe=False)
     assert [r.id for r in ops.top_ranked(ops.latest_response(listing), 2).collect()] == ["a0", "a1"]
+
+
+def test_from_wide_reads_asset_by_position(spark):
+    wide = spark.createDataFrame([("a", 1.5, None)], "Date STRING, `2024-01-01` DOUBLE, `2024-01-02` DOUBLE")
+    assert [tuple(r) for r in ops.from_wide(wide).collect()] == [("a", dt.date(2024, 1, 1), 1.5)]
