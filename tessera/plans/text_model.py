@@ -22,7 +22,7 @@ from tessera.operators import labels as lab
 from tessera.operators import models as ml
 from tessera.plans.tag_preparation import (MIN_COUNT, SEED, TRAIN_RATIO, prepare_posts,
                                            read_tagged_posts, stratified)
-from tessera.session import compute_partitions, run_dir, stage
+from tessera.session import run_dir, spread, stage
 from tessera.sources.files import write_parquet
 from tessera.sources.schemas import table_path
 
@@ -49,7 +49,7 @@ def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
     train, test = staged.where("split = 'train'"), staged.where("split = 'test'")
     # Every optimiser pass is a distributed aggregate over the training rows;
     # spread them over all cores even when the staged file is small.
-    train = train.repartition(compute_partitions(spark)).persist()
+    train = spread(train).persist()
     mlp = ml.train_text_classifier(train, dim, len(labels), hidden=hidden, max_iter=max_iter, seed=seed)
     scored = mlp.transform(test)
     acc = ml.accuracy(scored, "label_index", "prediction")

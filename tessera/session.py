@@ -74,3 +74,9 @@ def stage(df, name: str):
     path = run_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df):
+    """At least one partition per core for iterative CPU-bound work; larger inputs keep theirs."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
