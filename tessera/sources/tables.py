@@ -64,9 +64,9 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
     return spark.catalog.createTable(name, path=path, source=fmt, schema=struct, **opts)
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, fmt: str = "parquet",
+def create_table(spark: SparkSession, name: str, schema: StructType | str, fmt: str = "parquet",
                  path: str | None = None) -> None:
-    """Create an empty table from a declared schema unless it exists."""
+    """Create an empty table from a declared schema (struct or DDL text) unless it exists."""
     if spark.catalog.tableExists(name):
         return
     writer = spark.createDataFrame([], schema).write.format(fmt).mode("ignore")

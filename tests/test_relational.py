@@ -89,3 +89,18 @@ def test_stock_report_covers_every_pick_once(spark):
                                   "price DOUBLE, is_in_stock BOOLEAN")
     ok, gone = stock_report(picks)
     assert [r.id for r in ok.collect()] == ["b1"] and sorted(r.id for r in gone.collect()) == ["b2", "b3"]
+
+
+def test_create_table_once_and_external_guard(spark, tmp_path):
+    from tessera.sources.tables import create_table, ensure_database, register_external
+    ensure_database(spark, "tessera_test", str(tmp_path / "wh"))
+    create_table(spark, "tessera_test.state", "id STRING, v INT")
+    spark.sql("INSERT INTO tessera_test.state VALUES ('a', 1)")
+    create_table(spark, "tessera_test.state", "id STRING, v INT")
+    assert spark.table("tessera_test.state").count() == 1
+    with pytest.raises(ValueError, match="managed"):
+        register_external(spark, "tessera_test.state", str(tmp_path / "elsewhere"))
+    spark.range(3).write.parquet(str(tmp_path / "files"))
+    register_external(spark, "tessera_test.ext", str(tmp_path / "files"))
+    spark.sql("DROP TABLE tessera_test.ext")
+    assert spark.read.parquet(str(tmp_path / "files")).count() == 3
