@@ -104,3 +104,19 @@ def test_create_table_once_and_external_guard(spark, tmp_path):
     register_external(spark, "tessera_test.ext", str(tmp_path / "files"))
     spark.sql("DROP TABLE tessera_test.ext")
     assert spark.read.parquet(str(tmp_path / "files")).count() == 3
+
+
+def test_merge_statement_text():
+    from tessera.sources.jdbc import merge_statement
+    sql = merge_statement("assets", "assets_staging", "id", ["id", "price", "msg_time"],
+                          newer="s.msg_time > t.msg_time")
+    assert sql == ("MERGE INTO assets t USING assets_staging s ON t.id = s.id "
+                   "WHEN MATCHED AND (s.msg_time > t.msg_time) THEN UPDATE SET price = s.price, "
+                   "msg_time = s.msg_time WHEN NOT MATCHED THEN INSERT (id, price, msg_time) "
+                   "VALUES (s.id, s.price, s.msg_time)")
+
+
+def test_unsupported_extension_fails_before_writing(spark, tmp_path):
+    from tessera.plans.trips import ingest_trips
+    with pytest.raises(ValueError, match="unsupported"):
+        ingest_trips(spark, str(tmp_path / "trips.json"), "jdbc:none", "trips")
