@@ -146,3 +146,14 @@ def test_failed_publication_leaves_no_marker(spark, tmp_path):
     assert manifest is not None and manifest["state"] == "running"
     with pytest.raises(TimeoutError):
         plan.load_reports(spark, root, "nowhere")
+
+
+def test_latest_records_brute_force(spark, sf):
+    got = {r.id: r.updated_on for r in plan.incident_latest_records(spark, sf).collect()}
+    best = {}
+    for id_, updated, _ in duck_rows(
+            "SELECT id, updated_on, try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') AS t "
+            "FROM incidents QUALIFY rank() OVER (PARTITION BY id ORDER BY t DESC NULLS LAST) = 1", sf):
+        best.setdefault(id_, set()).add(updated)
+    assert got.keys() == best.keys()
+    assert all(got[k] in best[k] for k in got)

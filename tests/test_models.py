@@ -96,3 +96,14 @@ def test_forest_fits_two_rows(spark, tmp_path, n_rows):
     model = ml.train_forest(df, ["x", "y"], "s", n_trees=5)
     model.write().overwrite().save(str(tmp_path / "m"))
     assert PipelineModel.load(str(tmp_path / "m")) is not None
+
+
+def test_prediction_beats_majority_on_held_out_posts(spark, sf):
+    from tessera.plans import tag_preparation as prep
+    tags = {r.post_id: r.tags[0] for r in text.text_tag_prediction(spark, sf).collect()}
+    held_out = prep.tag_stratified_split(spark, sf).where("split = 'test'").collect()
+    hits = sum(tags.get(r.post_id) == r.label for r in held_out)
+    counts = {}
+    for r in held_out:
+        counts[r.label] = counts.get(r.label, 0) + 1
+    assert hits / len(held_out) > max(counts.values()) / len(held_out)

@@ -109,3 +109,15 @@ def test_preview_and_bad_extension(spark, sf):
     assert len(rows) == 100
     with pytest.raises(ValueError):
         trips.read_trips(spark, f"{sf}/taxi_trips.txt")
+
+
+def test_preview_rows_come_from_input(spark, sf):
+    rows = trips.trip_preview(spark, sf).collect()
+    source = {}
+    for r in duck_rows("SELECT * FROM taxi_trips", sf):
+        key = normalized([r])[0]
+        source[key] = source.get(key, 0) + 1
+    seen = {}
+    for key in normalized(rows):
+        seen[key] = seen.get(key, 0) + 1
+    assert all(source.get(k, 0) >= n for k, n in seen.items())
