@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from tessera.session import ship_package
+
 REQUIRED_POST_COLUMNS = ["post_id", "tag_name", "tag_id", "tag_position", "title"]
 
 
@@ -83,6 +85,7 @@ def dataset_summary(df: DataFrame, label: str = "label", batch_size: int = 32,
 def map_text(df: DataFrame, text: str, fn: Callable[[pd.Series], pd.Series] | None = None,
              return_type: DataType | str = StringType(), out: str | None = None) -> DataFrame:
     """Apply ``fn`` to Arrow batches of a text column on the executors; identity by default."""
+    ship_package(df.sparkSession)
     func = fn or (lambda s: s)
 
     @F.pandas_udf(return_type)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from tessera.session import ship_package
 from tessera.sources.tables import read_text, write_text
 
 EMBEDDING_DIM = 768
@@ -110,6 +111,7 @@ def embed_text(df: DataFrame, text: str, encoder: Callable | None = None,
     word counts, L2-normalised: lexical features, not a language model.
     """
     if encoder is not None:
+        ship_package(df.sparkSession)
         embed = predict_batch_udf(encoder, return_type=ArrayType(FloatType()),
                                   batch_size=batch_size, input_tensor_shapes=[[]])
         return df.withColumn(out, embed(F.coalesce(F.col(text), F.lit(""))))

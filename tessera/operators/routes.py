@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import compute_partitions
+from tessera.session import compute_partitions, ship_package
 
 CANDIDATE_SCHEMA = "route_id BIGINT, candidate INT, tour ARRAY<STRING>, length DOUBLE"
 
@@ -166,6 +166,7 @@ def optimize_routes(points: DataFrame, population: int = 50, selection: float =
     ``max_stops`` points are not searched: their single candidate is the tour
     as listed, measured by ``route_lengths``, and no route is dropped.
     """
+    ship_package(points.sparkSession)
     sizes = points.groupBy("route_id").agg(F.count(F.lit(1)).alias("_n"))
     small = points.join(sizes.where(F.col("_n") <= max_stops).select("route_id"), "route_id", "left_semi")
     large = points.join(sizes.where(F.col("_n") > max_stops).select("route_id"), "route_id", "left_semi")
