@@ -20,8 +20,7 @@ ASSET_FIELDS = ["id", "rank", "symbol", "name", "supply", "maxSupply", "marketCa
 NUMERIC_FIELDS = ["supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr", "priceUsd",
                   "changePercent24Hr", "vwap24Hr"]
 ASSET_RECORD = "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in ASSET_FIELDS) + ">"
-LISTING_BODY = f"STRUCT<data: ARRAY<{ASSET_RECORD}>, timestamp: STRING>"
-HISTORY_BODY = "STRUCT<data: ARRAY<STRUCT<priceUsd: STRING, time: STRING, date: STRING>>, timestamp: STRING>"
+HISTORY_ITEM = "STRUCT<priceUsd: STRING, time: STRING, date: STRING>"
 HISTORY_ENDPOINT = r"^assets/([^/]+)/history\?interval=d1$"
 LISTING_ENDPOINT = "assets"
 
@@ -53,6 +52,26 @@ def response_rejects(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
+def unwrap_responses(responses: DataFrame, item_schema: str, body: str = "body",
+                     status: str = "status", keep: list[str] | None = None,
+                     ok_status: int = 200) -> tuple[DataFrame, DataFrame]:
+    """(items, rejects) from stored API responses whose body wraps a ``data`` array.
+
+    items: one row per array element with its 0-based ``position`` and the
+    element as struct ``item`` (``item_schema``, leaves best read as text),
+    plus the ``keep`` columns. rejects: responses with another status, or a
+    body that is missing, not JSON, or without a data array, as
+    ``response_rejects`` reports them.
+    """
+    cols = keep or []
+    parsed = responses.where(F.col(status) == ok_status).select(
+        *cols, F.from_json(F.col(body), f"STRUCT<data: ARRAY<{item_schema}>>").alias("_parsed"))
+    items = (parsed.where(F.col("_parsed.data").isNotNull())
+             .select(*cols, F.posexplode("_parsed.data").alias("position", "item"))
+             .withColumn("position", F.col("position").cast("int")))
+    return items, response_rejects(responses)
+
+
 def unwrap_history(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per entry of each successful daily-history response.
 
@@ -64,14 +83,11 @@ def unwrap_history(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     ok = responses.where((F.col("status") == 200) & F.col("endpoint").rlike(HISTORY_ENDPOINT))
     if dedupe:
         ok = ok.dropDuplicates(["response_id"])
-    parsed = ok.select("response_id", F.regexp_extract("endpoint", HISTORY_ENDPOINT, 1).alias("asset_id"),
-                       "requested_at", F.from_json("body", HISTORY_BODY).alias("_parsed"))
-    return (parsed.where(F.col("_parsed.data").isNotNull())
-            .select("response_id", "asset_id", "requested_at",
-                    F.posexplode("_parsed.data").alias("position", "entry"))
-            .select("response_id", "asset_id", "requested_at", F.col("position").cast("int"),
-                    F.col("entry.time").try_cast("bigint").alias("time_ms"),
-                    to_decimal(F.col("entry.priceUsd")).alias("price_usd")))
+    keyed = ok.withColumn("asset_id", F.regexp_extract("endpoint", HISTORY_ENDPOINT, 1))
+    items, _ = unwrap_responses(keyed, HISTORY_ITEM, keep=["response_id", "asset_id", "requested_at"])
+    return items.select("response_id", "asset_id", "requested_at", "position",
+                        F.col("item.time").try_cast("bigint").alias("time_ms"),
+                        to_decimal(F.col("item.priceUsd")).alias("price_usd"))
 
 
 def unwrap_listing(responses: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -79,14 +95,12 @@ def unwrap_listing(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     ok = responses.where((F.col("status") == 200) & (F.col("endpoint") == LISTING_ENDPOINT))
     if dedupe:
         ok = ok.dropDuplicates(["response_id"])
-    parsed = ok.select("response_id", "requested_at", F.from_json("body", LISTING_BODY).alias("_parsed"))
-    rec = F.col("rec")
-    return (parsed.where(F.col("_parsed.data").isNotNull())
-            .select("response_id", "requested_at", F.posexplode("_parsed.data").alias("position", "rec"))
-            .select("response_id", "requested_at", F.col("position").cast("int"),
-                    rec["id"].alias("id"), to_rank(rec["rank"]).alias("rank"),
-                    rec["symbol"].alias("symbol"), rec["name"].alias("name"),
-                    to_decimal(rec["priceUsd"]).alias("price_usd")))
+    items, _ = unwrap_responses(ok, ASSET_RECORD, keep=["response_id", "requested_at"])
+    rec = F.col("item")
+    return items.select("response_id", "requested_at", "position",
+                        rec["id"].alias("id"), to_rank(rec["rank"]).alias("rank"),
+                        rec["symbol"].alias("symbol"), rec["name"].alias("name"),
+                        to_decimal(rec["priceUsd"]).alias("price_usd"))
 
 
 def latest_response(rows: DataFrame, time_col: str = "requested_at",

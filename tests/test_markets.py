@@ -134,3 +134,13 @@ def test_top_ranked_ignores_a_stored_copy(spark):
 def test_from_wide_reads_asset_by_position(spark):
     wide = spark.createDataFrame([("a", 1.5, None)], "Date STRING, `2024-01-01` DOUBLE, `2024-01-02` DOUBLE")
     assert [tuple(r) for r in ops.from_wide(wide).collect()] == [("a", dt.date(2024, 1, 1), 1.5)]
+
+
+def test_generic_unwrap_returns_items_and_rejects(spark):
+    rows = [(1, "x", dt.datetime(2024, 1, 1), 200, '{"data": [{"a": "1"}, {"a": "2"}]}'),
+            (2, "x", dt.datetime(2024, 1, 1), 404, '{"error": "none"}'),
+            (3, "x", dt.datetime(2024, 1, 1), 200, '{"data": null}')]
+    items, rejects = ops.unwrap_responses(spark.createDataFrame(rows, RESP), "STRUCT<a: STRING>",
+                                          keep=["response_id"])
+    assert sorted((r.response_id, r.position, r.item.a) for r in items.collect()) == [(1, 0, "1"), (1, 1, "2")]
+    assert sorted((r.response_id, r.reason) for r in rejects.collect()) == [(2, "status"), (3, "body")]
