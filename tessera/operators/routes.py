@@ -109,51 +109,79 @@ def _first_occurrences(seq: np.ndarray, n: int, offsets: np.ndarray) -> np.ndarr
     return np.take_along_axis(seq, kept, axis=1)
 
 
-def evolve_tours(names: np.ndarray, xy: np.ndarray, rng: np.random.Generator, population: int = 50,
+def evolve_batch(xy: np.ndarray, rngs: list[np.random.Generator], population: int = 50,
                  selection: float = 0.5, mutation: float = 0.1, generations: int = 500,
-                 target: float | None = None) -> list[tuple[np.ndarray, float]]:
-    """Final population of a genetic tour search, as (order, length) pairs.
-
-    Starts from random permutations; each generation keeps the shorter
-    ``selection`` share and refills the population with children: the first
-    half of one parent, then the other parent's unseen stops from its second
-    half, then the remaining stops in random order. Only children mutate, by
-    swapping two stops. Stops early once the best length reaches ``target``.
-    The whole population evolves as one integer array.
+                 target: float | None = None, chunk: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Genetic tour search for R routes of n stops at once: (populations, lengths).
+
+    ``xy`` is (R, n, 2); route r draws only from ``rngs[r]``, one block of
+    uniforms per ``chunk`` generations, so its result does not depend on which
+    routes share the batch. Each generation keeps the shorter ``selection``
+    share and refills the population with children: the first half of one
+    parent, then the other parent's unseen stops from its second half, then
+    the remaining stops in random order. Only children mutate, by swapping two
+    stops. A route stops evolving once its best length reaches ``target``.
     """
-    n = len(names)
-    diff = xy[:, None, :] - xy[None, :, :]
-    dist = np.sqrt((diff ** 2).sum(axis=2))
-    successor = np.roll(np.arange(n), -1)
-    pop = rng.permuted(np.tile(np.arange(n), (population, 1)), axis=1)
+    routes, n, _ = xy.shape
     keep = max(1, min(population, int(population * selection)))
     n_children = population - keep
     half = n // 2
-    base = np.tile(np.arange(n), (n_children, 1))
+    diff = xy[:, :, None, :] - xy[:, None, :, :]
+    dist = np.sqrt((diff ** 2).sum(axis=3))
+    successor = np.roll(np.arange(n), -1)
+    r3 = np.arange(routes)[:, None, None]
+    r2 = np.arange(routes)[:, None]
     offsets = np.arange(2 * n)
-    rows = np.arange(n_children)
-    for _ in range(generations):
-        lengths = dist[pop, pop[:, successor]].sum(axis=1)
-        order = np.argsort(lengths, kind="stable")
-        if target is not None and lengths[order[0]] <= target:
-            break
-        survivors = pop[order[:keep]]
-        if n_children == 0:
-            pop = survivors
+
+    def measure(pop: np.ndarray) -> np.ndarray:
+        return dist[r3, pop, pop[:, :, successor]].sum(axis=2)
+
+    pop = np.stack([rng.random((population, n)).argsort(axis=1) for rng in rngs])
+    active = np.ones(routes, dtype=bool)
+    done = 0
+    while done < generations and n_children > 0:
+        steps = min(chunk, generations - done)
+        uniforms = np.stack([rng.random((steps, n_children, 5 + n)) for rng in rngs])
+        for step in range(steps):
+            lengths = measure(pop)
+            if target is not None:
+                active &= lengths.min(axis=1) > target
+                if not active.any():
+                    break
+            order = np.argsort(lengths, axis=1, kind="stable")
+            survivors = np.take_along_axis(pop, order[:, :keep, None], axis=1)
+            u = uniforms[:, step]
+            a = (u[..., 0] * keep).astype(np.int64)
+            b = (a + 1 + (u[..., 1] * (keep - 1)).astype(np.int64)) % keep if keep > 1 else a
+            first, second = survivors[r2, a], survivors[r2, b]
+            rest = np.argsort(u[..., 5:], axis=2)
+            seq = np.concatenate([first[..., :half], second[..., half:], rest], axis=2)
+            children = _first_occurrences(seq.reshape(-1, 2 * n), n, offsets).reshape(routes, n_children, n)
+            if n > 1:
+                rr, cc = np.nonzero(u[..., 2] < mutation)
+                i = (u[rr, cc, 3] * n).astype(np.int64)
+                j = (i + 1 + (u[rr, cc, 4] * (n - 1)).astype(np.int64)) % n
+                children[rr, cc, i], children[rr, cc, j] = children[rr, cc, j], children[rr, cc, i]
+            grown = np.concatenate([survivors, children], axis=1)
+            pop = np.where(active[:, None, None], grown, pop)
+        else:
+            done += steps
             continue
-        a = rng.integers(keep, size=n_children)
-        b = (a + rng.integers(1, keep, size=n_children)) % keep if keep > 1 else a
-        seq = np.concatenate([survivors[a, :half], survivors[b, half:],
-                              rng.permuted(base, axis=1)], axis=1)
-        children = _first_occurrences(seq, n, offsets)
-        if n > 1:
-            swap = rows[rng.random(n_children) < mutation]
-            i = rng.integers(n, size=swap.size)
-            j = (i + rng.integers(1, n, size=swap.size)) % n
-            children[swap, i], children[swap, j] = children[swap, j], children[swap, i]
-        pop = np.concatenate([survivors, children], axis=0)
-    final = dist[pop, pop[:, successor]].sum(axis=1)
-    return [(pop[k], float(final[k])) for k in range(len(pop))]
+        break
+    return pop, measure(pop)
+
+
+def evolve_tours(names: np.ndarray, xy: np.ndarray, rng: np.random.Generator, population: int = 50,
+                 selection: float = 0.5, mutation: float = 0.1, generations: int = 500,
+                 target: float | None = None) -> list[tuple[np.ndarray, float]]:
+    """Final population of one route's search, as (order, length) pairs; see ``evolve_batch``."""
+    pop, lengths = evolve_batch(np.asarray(xy, dtype=float)[None], [rng], population, selection,
+                                mutation, generations, target)
+    return [(pop[0, k], float(lengths[0, k])) for k in range(pop.shape[1])]
+
+
+def _route_rng(seed: int, route: int) -> np.random.Generator:
+    return np.random.default_rng([seed, route & 0xFFFFFFFF, (route >> 32) & 0xFFFFFFFF])
 
 
 def optimize_routes(points: DataFrame, population: int = 50, selection: float = 0.5,
@@ -161,34 +189,47 @@ def optimize_routes(points: DataFrame, population: int = 50, selection: float =
                     seed: int = 0, max_stops: int = 2000) -> DataFrame:
     """Candidate tours per route: (route_id, candidate, tour, length).
 
-    Each route's search runs in one pandas call, seeded by (seed, route_id),
-    so results do not depend on partitioning. Routes with more than
-    ``max_stops`` points are not searched: their single candidate is the tour
-    as listed, measured by ``route_lengths``, and no route is dropped.
+    Routes are range-partitioned by (number of stops, route), so a partition
+    holds whole routes of few sizes; each size's routes evolve together as one
+    array, each from its own generator seeded by (seed, route_id), so results
+    do not depend on partitioning. Routes with more than ``max_stops`` points
+    are not searched: their single candidate is the tour as listed, measured
+    by ``route_lengths``, and no route is dropped.
     """
-    ship_package(points.sparkSession)
+    spark = points.sparkSession
+    ship_package(spark)
     sizes = points.groupBy("route_id").agg(F.count(F.lit(1)).alias("_n"))
-    small = points.join(sizes.where(F.col("_n") <= max_stops).select("route_id"), "route_id", "left_semi")
+    small = points.join(sizes.where(F.col("_n") <= max_stops), "route_id")
     large = points.join(sizes.where(F.col("_n") > max_stops).select("route_id"), "route_id", "left_semi")
 
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no", kind="stable")
-        route = int(pdf["route_id"].iloc[0])
-        rng = np.random.default_rng([seed, route & 0xFFFFFFFF, (route >> 32) & 0xFFFFFFFF])
-        names = pdf["stop"].to_numpy()
-        xy = pdf[["x", "y"]].to_numpy(dtype=float)
-        found = evolve_tours(names, xy, rng, population, selection, mutation, generations, target)
-        return pd.DataFrame({"route_id": route, "candidate": np.arange(len(found), dtype=np.int32),
-                             "tour": [list(names[t]) for t, _ in found],
-                             "length": [length for _, length in found]})
-
-    # The search is CPU-bound on little data: an explicit hash repartition by
-    # route keeps one task per core instead of letting adaptive execution
-    # coalesce the few input bytes into one partition; the grouping reuses it.
-    parts = compute_partitions(points.sparkSession)
-    searched = (small.select("route_id", "stop", "line_no", "x", "y")
-                .repartition(parts, "route_id")
-                .groupBy("route_id").applyInPandas(search, CANDIDATE_SCHEMA))
+    def search(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(["_n", "route_id", "line_no"], kind="stable")
+        for n, same in pdf.groupby("_n", sort=True):
+            ids = same["route_id"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+            routes = ids[starts].astype(np.int64)
+            xy = same[["x", "y"]].to_numpy(dtype=float).reshape(len(routes), int(n), 2)
+            names = same["stop"].to_numpy().reshape(len(routes), int(n))
+            rngs = [_route_rng(seed, int(r)) for r in routes]
+            pop, lengths = evolve_batch(xy, rngs, population, selection, mutation, generations, target)
+            k = pop.shape[1]
+            tours = names[np.arange(len(routes))[:, None, None], pop]
+            yield pd.DataFrame({
+                "route_id": np.repeat(routes, k),
+                "candidate": np.tile(np.arange(k, dtype=np.int32), len(routes)),
+                "tour": [list(t) for t in tours.reshape(-1, int(n))],
+                "length": lengths.reshape(-1)})
+
+    # The search is CPU-bound on little data: an explicit range repartition
+    # keeps at least one task per core instead of letting adaptive execution
+    # coalesce the few input bytes into one partition.
+    parts = compute_partitions(spark)
+    searched = (small.select("route_id", "stop", "line_no", "x", "y", "_n")
+                .repartitionByRange(parts, "_n", "route_id")
+                .mapInPandas(search, CANDIDATE_SCHEMA))
     listed = (large.groupBy("route_id")
               .agg(F.sort_array(F.collect_list(F.struct("line_no", "stop"))).alias("_s"))
               .select("route_id", F.lit(0).alias("candidate"),
