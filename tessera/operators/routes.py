@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tessera.session import compute_partitions, ship_package
 
 CANDIDATE_SCHEMA = "route_id BIGINT, candidate INT, tour ARRAY<STRING>, length DOUBLE"
+# Numbers held per search batch (distance matrices and populations), about 128 MB of float64.
+BATCH_ELEMENTS = 1 << 24
 
 
 def route_points(stops: DataFrame) -> DataFrame:
@@ -208,20 +210,24 @@ def optimize_routes(points: DataFrame, population: int = 50, selection: float =
             return
         pdf = pd.concat(frames, ignore_index=True).sort_values(["_n", "route_id", "line_no"], kind="stable")
         for n, same in pdf.groupby("_n", sort=True):
+            n = int(n)
             ids = same["route_id"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            routes = ids[starts].astype(np.int64)
-            xy = same[["x", "y"]].to_numpy(dtype=float).reshape(len(routes), int(n), 2)
-            names = same["stop"].to_numpy().reshape(len(routes), int(n))
-            rngs = [_route_rng(seed, int(r)) for r in routes]
-            pop, lengths = evolve_batch(xy, rngs, population, selection, mutation, generations, target)
-            k = pop.shape[1]
-            tours = names[np.arange(len(routes))[:, None, None], pop]
-            yield pd.DataFrame({
-                "route_id": np.repeat(routes, k),
-                "candidate": np.tile(np.arange(k, dtype=np.int32), len(routes)),
-                "tour": [list(t) for t in tours.reshape(-1, int(n))],
-                "length": lengths.reshape(-1)})
+            routes = ids[np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])].astype(np.int64)
+            all_xy = same[["x", "y"]].to_numpy(dtype=float).reshape(len(routes), n, 2)
+            all_names = same["stop"].to_numpy().reshape(len(routes), n)
+            per_batch = max(1, BATCH_ELEMENTS // (n * n + 4 * population * n))
+            for lo in range(0, len(routes), per_batch):
+                ids_b = routes[lo:lo + per_batch]
+                rngs = [_route_rng(seed, int(r)) for r in ids_b]
+                pop, lengths = evolve_batch(all_xy[lo:lo + per_batch], rngs, population, selection,
+                                            mutation, generations, target)
+                k = pop.shape[1]
+                tours = all_names[lo:lo + per_batch][np.arange(len(ids_b))[:, None, None], pop]
+                yield pd.DataFrame({
+                    "route_id": np.repeat(ids_b, k),
+                    "candidate": np.tile(np.arange(k, dtype=np.int32), len(ids_b)),
+                    "tour": [list(t) for t in tours.reshape(-1, n)],
+                    "length": lengths.reshape(-1)})
 
     # The search is CPU-bound on little data: an explicit range repartition
     # keeps at least one task per core instead of letting adaptive execution
