@@ -2,8 +2,8 @@
 
 ``route_points`` keeps one point per stop name; ``route_lengths`` measures
 each route's closed tour in line order; ``optimize_routes`` runs a seeded
-genetic search for a short tour in every route, one route per pandas call,
-and ``best_routes`` reports the best candidate per route.
+genetic search for a short tour in every route, evolving same-size routes of
+a partition together, and ``best_routes`` reports the best candidate per route.
 """
 
 from __future__ import annotations
