@@ -4,7 +4,6 @@ import math
 import numpy as np
 import pytest
 from helpers import assert_same_rows, duck_rows, normalized
-from pyspark.sql import functions as F
 
 from tessera.operators import routes as ops
 from tessera.plans import routes as plan

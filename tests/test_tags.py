@@ -1,6 +1,5 @@
 import pytest
 from helpers import assert_same_rows, normalized
-from pyspark.sql import functions as F
 
 from tessera.operators import labels as ops
 from tessera.operators import splits
