@@ -117,7 +117,7 @@ def asset_prices_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
 _OK_BODY = "json_valid(body) AND json_type(body, '$.data') = 'ARRAY'"
 
 API_RESPONSE_REJECTS_SQL = """
-SELECT DISTINCT response_id, endpoint, requested_at, status,
+SELECT DISTINCT response_id, endpoint, timezone('UTC', requested_at) AS requested_at, status,
        CASE WHEN status <> 200 THEN 'status' ELSE 'body' END AS reason
 FROM api_responses
 WHERE status <> 200 OR body IS NULL OR NOT json_valid(body)
@@ -132,7 +132,7 @@ WITH r AS (
     AND {_OK_BODY}),
 e AS (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS i FROM r)
 SELECT response_id, regexp_extract(endpoint, '^assets/([^/]+)/history', 1) AS asset_id,
-       requested_at, CAST(i AS INTEGER) AS position,
+       timezone('UTC', requested_at) AS requested_at, CAST(i AS INTEGER) AS position,
        TRY_CAST(json_extract_string(body, '$.data[' || i || '].time') AS BIGINT) AS time_ms,
        TRY_CAST(json_extract_string(body, '$.data[' || i || '].priceUsd') AS DECIMAL(38,18)) AS price_usd
 FROM e
@@ -143,7 +143,7 @@ WITH r AS (
   SELECT DISTINCT ON (response_id) response_id, requested_at, body
   FROM api_responses WHERE status = 200 AND endpoint = 'assets' AND {_OK_BODY}),
 e AS (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS i FROM r),
-f AS (SELECT response_id, requested_at, CAST(i AS INTEGER) AS position,
+f AS (SELECT response_id, timezone('UTC', requested_at) AS requested_at, CAST(i AS INTEGER) AS position,
              json_extract_string(body, '$.data[' || i || '].id') AS id,
              json_extract_string(body, '$.data[' || i || '].rank') AS rank_text,
              json_extract_string(body, '$.data[' || i || '].symbol') AS symbol,
@@ -197,7 +197,7 @@ r AS (SELECT asset_id, price, row_number() OVER w AS rn,
              lead(price, 1) OVER w AS p1, lead(price, 6) OVER w AS p6, lead(price, 28) OVER w AS p28
       FROM d WHERE asset_id IN (SELECT id FROM top)
       WINDOW w AS (PARTITION BY asset_id ORDER BY day DESC))
-SELECT (SELECT CAST(timezone('UTC', requested_at) AS DATE) FROM l
+SELECT (SELECT CAST(requested_at AS DATE) FROM l
         ORDER BY requested_at DESC, response_id DESC LIMIT 1) AS snapshot_date,
        {_INITCAP} AS Asset, price AS Value,
        CASE WHEN p1 <> 0 THEN round((price - p1) / p1 * 100, 2) END AS Day,

@@ -75,7 +75,12 @@ def trip_register_external(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_trips(spark, table_path(sf_dir, "taxi_trips"), run_dir(spark, "trips"), "trips_external")
 
 
-TRIPS_SQL = "SELECT * FROM taxi_trips"
+TRIPS_SQL = """
+SELECT vendor_id, timezone('UTC', pickup_at) AS pickup_at, timezone('UTC', dropoff_at) AS dropoff_at,
+       passenger_count, trip_distance, pickup_zone, dropoff_zone, payment_type, fare_amount,
+       tip_amount, total_amount
+FROM taxi_trips
+"""
 
 ZONE_DAILY_SUMMARY_SQL = """
 SELECT pickup_zone, CAST(timezone('UTC', pickup_at) AS DATE) AS pickup_day, count(*) AS trips,
