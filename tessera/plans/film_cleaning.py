@@ -40,7 +40,7 @@ def film_cleaning_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_film_cleaning(spark, table_path(sf_dir, "films"), run_dir(spark, "films-clean"))
 
 
-# --- reference SQL (DuckDB) over a view named ``films`` ---------------------------------
+# --- the same results as DuckDB SQL, over a view named ``films`` ---------------------------------
 
 _STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 

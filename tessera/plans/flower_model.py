@@ -98,7 +98,7 @@ def flower_species_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predict_unlabelled(spark, samples, model_dir)
 
 
-# --- reference SQL (DuckDB) over a view named ``flower_samples`` -------------------------
+# --- the same results as DuckDB SQL, over a view named ``flower_samples`` -------------------------
 
 _Z = ("CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
       "ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}")

@@ -274,7 +274,7 @@ def incident_reports_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded.where(F.col("status") == "loaded").select("table_name", "row_count")
 
 
-# --- reference SQL (DuckDB) over a view named ``incidents`` ------------------------------
+# --- the same results as DuckDB SQL, over a view named ``incidents`` ------------------------------
 
 PREPARED_INCIDENTS_SQL = """
 SELECT id, case_number,

@@ -112,7 +112,7 @@ def asset_prices_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.from_wide(wide)
 
 
-# --- reference SQL (DuckDB) over a view named ``api_responses`` --------------------------
+# --- the same results as DuckDB SQL, over a view named ``api_responses`` --------------------------
 
 _OK_BODY = "json_valid(body) AND json_type(body, '$.data') = 'ARRAY'"
 

@@ -74,7 +74,7 @@ def product_feed_from_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_product_feed(spark, table_path(sf_dir, "product_pages"), run_dir(spark, "product-feed"))
 
 
-# --- reference SQL (DuckDB) over a view named ``product_pages`` -------------------------
+# --- the same results as DuckDB SQL, over a view named ``product_pages`` -------------------------
 
 NORMALIZED_BUNDLES_SQL = """
 SELECT page_id, CAST(i - 1 AS INTEGER) AS bundle_pos, b.Name AS name,

@@ -32,7 +32,7 @@ def route_optimize(spark: SparkSession, sf_dir: str, target: float | None = None
     return best.select("route_id", "tour", "length")
 
 
-# --- reference SQL (DuckDB) over a view named ``route_stops`` -----------------------------
+# --- the same results as DuckDB SQL, over a view named ``route_stops`` -----------------------------
 
 ROUTE_POINTS_SQL = """
 SELECT route_id, stop, line_no, x, y FROM route_stops

@@ -107,7 +107,7 @@ def title_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.map_text(_posts(spark, sf_dir).select("post_id", "title"), "title")
 
 
-# --- reference SQL (DuckDB) over a view named ``tagged_posts`` ---------------------------
+# --- the same results as DuckDB SQL, over a view named ``tagged_posts`` ---------------------------
 
 TAGGED_POSTS_SQL = "SELECT post_id, tag_name, tag_id, tag_position, title FROM tagged_posts"
 
