@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cleaning as ops
-from tessera.session import run_dir
-from tessera.sources.files import read_json_documents, write_csv, write_parquet
+from tessera.session import run_dir, stage
+from tessera.sources.files import read_json_documents, write_csv
 from tessera.sources.schemas import PRODUCT_PAGE_SCHEMA, table_path
 
 STOCK_SCHEMA = "id STRING, name STRING, price STRING"
@@ -29,9 +29,7 @@ def read_product_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def run_product_feed(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Write the three reports under ``out_dir`` and return the in-stock report as written."""
-    staged = f"{out_dir}/_bundles"
-    write_parquet(ops.normalize_bundles(read_product_pages(spark, source)), staged)
-    bundles = spark.read.parquet(staged)
+    bundles = stage(ops.normalize_bundles(read_product_pages(spark, source)), "product-bundles")
     picks = ops.pick_products(bundles)
     write_csv(ops.in_stock(picks), f"{out_dir}/in_stock")
     write_csv(ops.unavailable(picks), f"{out_dir}/unavailable")
