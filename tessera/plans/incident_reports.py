@@ -30,7 +30,7 @@ from tessera.functions.dates import parse_timestamp
 from tessera.functions.sql import register_sql_functions
 from tessera.operators import incidents as ops
 from tessera.operators.relational import append_distinct, distinct_rows, sanitize_columns
-from tessera.session import run_dir, shared_dir, use_utc
+from tessera.session import run_dir, shared_dir, stage, use_utc
 from tessera.sources.files import read_any, write_parquet
 from tessera.sources.schemas import INCIDENT_SCHEMA, table_path
 from tessera.sources.tables import (ensure_database, holds_parquet, list_folders,
@@ -161,10 +161,7 @@ def run_incident_reports(spark: SparkSession, source: str, root: str,
                          as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Whole batch job: read, prepare once, stage, compute and publish the five reports."""
     use_utc(spark)
-    prepared = ops.prepare_incidents(read_incidents(spark, source))
-    staging = run_dir(spark, "incident-prepared")
-    write_parquet(prepared, staging)
-    staged = spark.read.parquet(staging)
+    staged = stage(ops.prepare_incidents(read_incidents(spark, source)), "incident-prepared")
     return publish_reports(spark, build_reports(staged, as_of_year), root)
 
 
