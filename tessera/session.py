@@ -18,8 +18,9 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "tessera", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on, UTC time and the web UI off."""
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with adaptive execution on, UTC time and the web UI off; ``conf`` adds settings."""
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -31,6 +32,8 @@ def build_session(app: str = "tessera", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
