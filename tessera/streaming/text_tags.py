@@ -2,11 +2,12 @@
 
 The model bundle is loaded once when the job starts; each micro-batch is
 scored with ``model.transform``, which ships the model to each task once.
-A post is scored only the first time it is seen: each batch drops posts
-already present in earlier batches' results (an anti join against the
-results table) before scoring. Results of batch ``b`` go to their own folder,
-replaced if the batch is delivered again, so a restart or a replay gives the
-same final result.
+A post is scored only the first time it is seen: the stream drops repeated
+post ids with a stateful ``dropDuplicates``, whose per-key state lives in the
+checkpointed state store (use the RocksDB provider when the number of posts
+is large), so a batch costs what it reads, not what was scored before.
+Results of batch ``b`` go to their own folder, replaced if the batch is
+delivered again, so a restart or a replay gives the same final result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.models import load_bundle
-from tessera.plans.text_model import distinct_titles, score_titles
+from tessera.plans.text_model import score_titles
 from tessera.sources.tables import list_folders
 
 RESULT_SCHEMA = "post_id STRING, tags ARRAY<STRING>"
@@ -30,19 +31,8 @@ class TagStreamSink:
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/results/batch={batch_id:020d}"
 
-    def _earlier(self, batch_id: int) -> DataFrame | None:
-        folders = [f for f in list_folders(self.spark, f"{self.root}/results")
-                   if f.rstrip("/").rsplit("=", 1)[-1] < f"{batch_id:020d}"]
-        if not folders:
-            return None
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(*folders).select("post_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        titles = distinct_titles(batch)
-        earlier = self._earlier(batch_id)
-        if earlier is not None:
-            titles = titles.join(earlier, "post_id", "left_anti")
-        score_titles(self.model, self.labels, titles).write.mode("overwrite").parquet(
+        score_titles(self.model, self.labels, batch).write.mode("overwrite").parquet(
             self._folder(batch_id))
 
     def results(self) -> DataFrame:
@@ -56,7 +46,9 @@ def run_tag_stream(spark: SparkSession, stream: DataFrame, bundle: str, root: st
                    checkpoint: str | None = None) -> TagStreamSink:
     """Score the stream until caught up; returns the sink holding the results."""
     sink = TagStreamSink(spark, bundle, root)
-    query = (stream.select("post_id", "title").writeStream.foreachBatch(sink)
+    first_seen = (stream.where(F.col("title").isNotNull()).select("post_id", "title")
+                  .dropDuplicates(["post_id"]))
+    query = (first_seen.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

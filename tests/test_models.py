@@ -107,3 +107,34 @@ def test_prediction_beats_majority_on_held_out_posts(spark, sf):
     for r in held_out:
         counts[r.label] = counts.get(r.label, 0) + 1
     assert hits / len(held_out) > max(counts.values()) / len(held_out)
+
+
+def test_tag_stream_scores_each_post_once_across_restarts(spark, tmp_path):
+    from tessera.sources.schemas import TAGGED_POST_SCHEMA
+    from tessera.streaming.text_tags import run_tag_stream
+    rows = [(f"p{i}", "How to merge two dict objects", 0.0) for i in range(5)]
+    rows += [(f"q{i}", "Segmentation fault when freeing pointer", 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "post_id STRING, title STRING, label_index DOUBLE")
+    feats = ml.fit_text_features(df, "title", dim=64)
+    mlp = ml.train_text_classifier(feats.transform(df), 64, 2, hidden=8, seed=1)
+    bundle = ml.save_bundle(spark, PipelineModel(stages=[*feats.stages, mlp]), str(tmp_path / "b"),
+                            {}, ["python", "c"], {})
+    src = tmp_path / "posts"
+
+    def drop(name, posts):
+        spark.createDataFrame(posts, TAGGED_POST_SCHEMA).coalesce(1).write.parquet(str(src / name))
+
+    drop("a", [("p1", "python", 1, 0, "merge two dict objects"), ("p1", "x", 2, 1, "merge two dict objects"),
+               ("q1", "c", 3, 0, None)])
+    drop("b", [("p1", "python", 1, 0, "merge two dict objects"), ("q2", "c", 3, 0, "freeing pointer fault")])
+    root = str(tmp_path / "out")
+    def stream():
+        return (spark.readStream.schema(TAGGED_POST_SCHEMA).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(str(src)))
+    sink = run_tag_stream(spark, stream(), bundle, root)
+    got = sorted((r.post_id, r.tags[0]) for r in sink.results().collect())
+    assert got == [("p1", "python"), ("q2", "c")]
+    drop("c", [("q2", "c", 3, 0, "freeing pointer fault"), ("p9", "python", 1, 0, "merge dict")])
+    sink = run_tag_stream(spark, stream(), bundle, root)
+    got = sorted((r.post_id, r.tags[0]) for r in sink.results().collect())
+    assert got == [("p1", "python"), ("p9", "python"), ("q2", "c")]
