@@ -51,3 +51,30 @@ def test_scan_prunes_columns(spark, sf):
 def test_top_assets_broadcast_is_bounded(spark, sf):
     plan = _plan(price_returns.top_ranked_assets(spark, sf))
     assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan
+
+
+FACT_LEVEL = [
+    incident_reports.incident_latest_records, incident_reports.incident_top_theft_places,
+    incident_reports.incident_distinct_rows, asset_messages.asset_first_seen,
+    asset_messages.asset_messages_decode, price_returns.asset_daily_prices,
+    price_returns.asset_period_returns, product_feed.product_breadcrumbs, routes.route_points,
+    routes.route_lengths,
+]
+
+
+@pytest.mark.parametrize("query", FACT_LEVEL, ids=lambda q: q.__name__)
+def test_no_single_partition_over_rows(spark, sf, query):
+    plan = _plan(query(spark, sf))
+    assert "SinglePartition" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    # A partitioned window prints [functions], [partition keys], [order]; an
+    # unpartitioned one has no partition group.
+    assert all(line.count("], [") >= 2 for line in windows)
+
+
+def test_unpartitioned_window_is_detected(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    windows = [line for line in _plan(df).splitlines() if "Window [" in line]
+    assert windows and any(line.count("], [") < 2 for line in windows)
