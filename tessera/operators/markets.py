@@ -72,18 +72,23 @@ def unwrap_responses(responses: DataFrame, item_schema: str, body: str = "body",
     return items, response_rejects(responses)
 
 
-def unwrap_history(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+def unwrap_history(responses: DataFrame, dedupe: bool = True,
+                   assets: DataFrame | None = None) -> DataFrame:
     """One row per entry of each successful daily-history response.
 
     Output: response_id, asset_id (from the endpoint), requested_at, position
     (0-based payload index), time_ms, price_usd (DECIMAL(38,18), NULL when
     missing or not numeric). Copies of a response count once when ``dedupe``;
     callers that only aggregate per (asset, day) can skip that shuffle.
+    ``assets`` (a frame of ``asset_id``) keeps only those assets' responses,
+    before any body is parsed; a caller whose list is bounded broadcasts it.
     """
     ok = responses.where((F.col("status") == 200) & F.col("endpoint").rlike(HISTORY_ENDPOINT))
-    if dedupe:
-        ok = ok.dropDuplicates(["response_id"])
     keyed = ok.withColumn("asset_id", F.regexp_extract("endpoint", HISTORY_ENDPOINT, 1))
+    if assets is not None:
+        keyed = keyed.join(assets.select("asset_id"), "asset_id", "left_semi")
+    if dedupe:
+        keyed = keyed.dropDuplicates(["response_id"])
     items, _ = unwrap_responses(keyed, HISTORY_ITEM, keep=["response_id", "asset_id", "requested_at"])
     return items.select("response_id", "asset_id", "requested_at", "position",
                         F.col("item.time").try_cast("bigint").alias("time_ms"),

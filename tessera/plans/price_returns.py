@@ -51,9 +51,9 @@ def run_price_snapshot(spark: SparkSession, responses: DataFrame, root: str,
     top = ops.top_ranked(ops.latest_response(listing), n)
     if as_of is None:
         as_of = latest_listing_date(listing)
+    # At most ``n`` ids: a bounded broadcast, applied before any body is parsed.
     top_ids = top.select(F.col("id").alias("asset_id"))
-    history = ops.unwrap_history(responses, dedupe=False)
-    history = history.join(F.broadcast(top_ids), "asset_id", "left_semi")
+    history = ops.unwrap_history(responses, dedupe=False, assets=F.broadcast(top_ids))
     daily = ops.daily_prices(history)
     write_csv(daily.repartition("asset_id"), f"{root}/prices", partition_by=["asset_id"])
     snapshot = ops.period_returns(daily).select(
