@@ -66,8 +66,9 @@ def unwrap_responses(responses: DataFrame, item_schema: str, body: str = "body",
     cols = keep or []
     parsed = responses.where(F.col(status) == ok_status).select(
         *cols, F.from_json(F.col(body), f"STRUCT<data: ARRAY<{item_schema}>>").alias("_parsed"))
-    items = (parsed.where(F.col("_parsed.data").isNotNull())
-             .select(*cols, F.posexplode("_parsed.data").alias("position", "item"))
+    # posexplode of a missing array gives no rows; a separate NULL filter would be
+    # pushed below the projection and parse every body a second time.
+    items = (parsed.select(*cols, F.posexplode("_parsed.data").alias("position", "item"))
              .withColumn("position", F.col("position").cast("int")))
     return items, response_rejects(responses)
 

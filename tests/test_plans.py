@@ -78,3 +78,13 @@ def test_unpartitioned_window_is_detected(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     windows = [line for line in _plan(df).splitlines() if "Window [" in line]
     assert windows and any(line.count("], [") < 2 for line in windows)
+
+
+@pytest.mark.parametrize("query, marker", [
+    (asset_messages.asset_messages_decode, "parseJson"),
+    (asset_messages.asset_stream_rejects, "parseJson"),
+    (price_returns.price_history_unwrap, "from_json"),
+    (price_returns.asset_listing_unwrap, "from_json"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_each_body_is_parsed_once(spark, sf, query, marker):
+    assert _plan(query(spark, sf)).count(marker) == 1
