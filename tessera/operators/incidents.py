@@ -25,16 +25,21 @@ def prepare_incidents(df: DataFrame, shift: int = 3, date_col: str = "date",
     Output: id, case_number, date_ts (parsed and shifted; NULL when the text is
     missing or unparseable), Year (reported year + shift), Primary_Type,
     Location_Description, Arrest_Flag, all copied without trimming or case folding.
+
+    The parsed time sits in a one-element ``explode``, so report filters on it
+    are not pushed below and re-parsed; filters on the copied columns still
+    reach the scan.
     """
+    date_ts = shift_years(parse_timestamp(date_col), shift)
     return df.select(
         F.col("id"),
         F.col("case_number"),
-        shift_years(parse_timestamp(date_col), shift).alias("date_ts"),
         (F.col(year_col) + F.lit(shift)).cast("int").alias("Year"),
         F.col("primary_type").alias("Primary_Type"),
         F.col("location_description").alias("Location_Description"),
         F.col("arrest").alias("Arrest_Flag"),
-    )
+        F.explode(F.array(date_ts)).alias("date_ts"),
+    ).select(*PREPARED_COLUMNS)
 
 
 def monthly_counts(prepared: DataFrame, as_of_year: int, lookback: int = 5,

@@ -88,3 +88,14 @@ def test_unpartitioned_window_is_detected(spark):
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_each_body_is_parsed_once(spark, sf, query, marker):
     assert _plan(query(spark, sf)).count(marker) == 1
+
+
+@pytest.mark.parametrize("query", [
+    incident_reports.incident_monthly_counts, incident_reports.incident_top_theft_places,
+    incident_reports.incident_night_places, incident_reports.incident_hour_profile,
+], ids=lambda q: q.__name__)
+def test_dates_are_parsed_once_and_type_filter_reaches_scan(spark, sf, query):
+    plan = _plan(query(spark, sf))
+    assert plan.count("gettimestamp") == 1
+    if query is incident_reports.incident_top_theft_places:
+        assert "EqualTo(primary_type,THEFT)" in plan
