@@ -34,7 +34,7 @@ from tessera.session import run_dir, shared_dir, stage, use_utc
 from tessera.sources.files import read_any, write_parquet
 from tessera.sources.schemas import INCIDENT_SCHEMA, table_path
 from tessera.sources.tables import (ensure_database, holds_parquet, list_folders,
-                                    path_exists, replace_table)
+                                    path_exists, read_text, replace_table, write_text)
 
 AS_OF_YEAR = 2024
 REPORT_NAMES = [f"question{i}_output" for i in range(1, 6)]
@@ -46,7 +46,7 @@ REPORT_SORT = {
     "question4_output": "TotalCrimes",
     "question5_output": "TotalArrests",
 }
-MANIFEST = "_manifest"
+MANIFEST = "_manifest.json"
 WAREHOUSE_DB = "tessera"
 
 
@@ -75,17 +75,15 @@ def build_reports(prepared: DataFrame, as_of_year: int = AS_OF_YEAR) -> dict[str
 
 def _write_manifest(spark: SparkSession, root: str, state: str, run_id: str,
                     counts: dict[str, int] | None = None) -> None:
-    record = {"run_id": run_id, "state": state, "written_at": time.time(),
-              "reports": json.dumps(counts or {})}
-    spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(f"{root}/{MANIFEST}")
+    record = {"run_id": run_id, "state": state, "written_at": time.time(), "reports": counts or {}}
+    write_text(spark, f"{root}/{MANIFEST}", json.dumps(record, sort_keys=True))
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
     """The publication manifest of ``root``, or None when there is none yet."""
     if not path_exists(spark, f"{root}/{MANIFEST}"):
         return None
-    rows = spark.read.json(f"{root}/{MANIFEST}").collect()
-    return rows[0].asDict() if rows else None
+    return json.loads(read_text(spark, f"{root}/{MANIFEST}"))
 
 
 def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:

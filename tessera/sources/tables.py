@@ -86,5 +86,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file written by ``write_text``."""
-    return spark.read.text(path, wholetext=True).first()[0]
+    """Read a small UTF-8 file written by ``write_text`` (any name, including ``_``-prefixed)."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return "\n".join(lines)
