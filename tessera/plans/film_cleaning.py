@@ -2,23 +2,22 @@
 
 Reads the scraped list as headered CSV whose quoted fields span lines (or as
 Parquet), cleans it into typed columns in one projection, writes the cleaned
-rows as headered CSV and publishes that folder as an external table, so
-readers query the cleaned rows, not the raw file.
+rows as Parquet and as a headered CSV export, and publishes the Parquet copy
+as an external table, so readers query the cleaned rows, not the raw file.
+The table sits on Parquet because CSV cannot keep an empty text apart from
+NULL, nor the column types.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.cleaning import CLEAN_FILM_SCHEMA, clean_films
+from tessera.operators.cleaning import clean_films
 from tessera.session import run_dir
-from tessera.sources.files import read_csv, write_csv
+from tessera.sources.files import read_csv, write_csv, write_parquet
 from tessera.sources.schemas import FILM_SCHEMA, table_path
 from tessera.sources.tables import register_external
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
-
-
 def read_films(spark: SparkSession, path: str) -> DataFrame:
     """The raw list, every column text: Parquet by extension, else multi-line headered CSV."""
     if path.rstrip("/").lower().endswith(".parquet"):
@@ -28,10 +27,11 @@ def read_films(spark: SparkSession, path: str) -> DataFrame:
 
 def run_film_cleaning(spark: SparkSession, source: str, out_dir: str,
                       table: str = "films_clean") -> DataFrame:
-    """Clean, write as CSV under ``out_dir``, register ``table`` over it, and return the table."""
-    write_csv(clean_films(read_films(spark, source)), out_dir)
-    register_external(spark, table, out_dir, fmt="csv", schema=CLEAN_FILM_SCHEMA,
-                      options=CSV_OPTIONS)
+    """Clean; write ``out_dir``/table (Parquet) and ``out_dir``/csv; register ``table``; return it."""
+    write_parquet(clean_films(read_films(spark, source)), f"{out_dir}/table")
+    cleaned = spark.read.parquet(f"{out_dir}/table")
+    write_csv(cleaned, f"{out_dir}/csv")
+    register_external(spark, table, f"{out_dir}/table", fmt="parquet")
     return spark.table(table)
 
 

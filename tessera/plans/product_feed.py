@@ -17,9 +17,6 @@ from tessera.session import run_dir, stage
 from tessera.sources.files import read_json_documents, write_csv
 from tessera.sources.schemas import PRODUCT_PAGE_SCHEMA, table_path
 
-STOCK_SCHEMA = "id STRING, name STRING, price STRING"
-
-
 def read_product_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages from Parquet (by extension) or from whole-file JSON documents, gzipped or not."""
     if path.rstrip("/").lower().endswith(".parquet"):
@@ -28,14 +25,17 @@ def read_product_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_product_feed(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Write the three reports under ``out_dir`` and return the in-stock report as written."""
+    """Write the three reports under ``out_dir``; return the in-stock rows.
+
+    The rows are returned from the staged bundles rather than read back from
+    the CSV, which cannot keep an empty text apart from NULL.
+    """
     bundles = stage(ops.normalize_bundles(read_product_pages(spark, source)), "product-bundles")
     picks = ops.pick_products(bundles)
     write_csv(ops.in_stock(picks), f"{out_dir}/in_stock")
     write_csv(ops.unavailable(picks), f"{out_dir}/unavailable")
     write_csv(ops.missing_products(bundles), f"{out_dir}/missing_products")
-    return (spark.read.schema(STOCK_SCHEMA).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').csv(f"{out_dir}/in_stock"))
+    return ops.in_stock(picks)
 
 
 def _bundles(spark: SparkSession, sf_dir: str) -> DataFrame:

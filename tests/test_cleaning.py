@@ -122,3 +122,12 @@ def test_films_read_multiline_csv(spark, tmp_path):
     r = out[0]
     assert (r.movies, r.year, r.genre, r.one_line, r.directors, r.stars, r.votes, r.runtime, r.gross) == (
         'A "Film"', "2019", "Drama", "Plot", "Ada", "Bo", 1234.0, 90, None)
+
+
+def test_published_films_keep_empty_text(spark, tmp_path):
+    path = tmp_path / "films.csv"
+    path.write_text('movies,year,genre,rating,one_line,stars,votes,runtime,gross\n'
+                    'A,(2019),"\n  ",7.4,x,,,,\n')
+    r = films.run_film_cleaning(spark, str(path), str(tmp_path / "clean"), table="films_empty").first()
+    assert r.genre == "" and r.stars is None and r.runtime == 0
+    assert (tmp_path / "clean" / "csv").exists()
