@@ -16,7 +16,7 @@ SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
 def rows():
     draw = random.Random(5)
     texts = [" ".join("".join(draw.choices(["ba", "ke", "lo", "mi", "nu", "ra"], k=3)) for _ in range(80)) for _ in range(60)]
-    texts += [texts[0], texts[0].upper(), None, "", "12 34", texts[1] + " write to ann@mail.example"]  # an invented address
+    texts += [texts[0], texts[0].upper(), None, "", "12 34", " ".join(reversed(texts[1].split())) + " write to ann@mail.example"]  # an invented address
     return [(i, t, None if i % 9 == 0 else "aa", "a" if i % 3 else None, len(t or "")) for i, t in enumerate(texts)]
 
 
