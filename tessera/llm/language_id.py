@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import chunks
 from tessera.session import ship_package
 
 #: First and last code point of the main blocks of each script.
@@ -127,19 +128,6 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     return path
 
 
-def chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Neighbouring texts of about ``CHUNK`` characters together."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > CHUNK:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
 def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Letters per language and trigram slot, and per script as negative slots."""
     seen: dict[str, np.ndarray] = {}
@@ -147,7 +135,7 @@ def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             counts = seen.setdefault(lang, np.zeros(scripts + (1 << BITS), np.int64))
-            for part in chunks(texts.tolist()):
+            for part in chunks(texts.tolist(), CHUNK):
                 slot, script, _, _ = letters(part)
                 counts[:scripts] += np.bincount(script, minlength=scripts)
                 counts[scripts:] += np.bincount(slot, minlength=1 << BITS)
@@ -190,7 +178,7 @@ def identify(text: Column, model: LanguageModel, penalty: float = 15.0) -> Colum
     """
     @F.pandas_udf(RESULT)
     def label(series: pd.Series) -> pd.DataFrame:
-        found = [x for part in chunks(series.fillna("").tolist()) for x in model.label(part, penalty)]
+        found = [x for part in chunks(series.fillna("").tolist(), CHUNK) for x in model.label(part, penalty)]
         return pd.DataFrame({"lang": [x[0] for x in found], "score": [x[1] for x in found],
                              "spans": [[{"lang": a, "first_word": s, "words": n} for a, s, n in x[2]]
                                        for x in found]}, columns=["lang", "score", "spans"])

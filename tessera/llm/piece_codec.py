@@ -25,11 +25,15 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import chunks
+
 SPACE = "▁"
 #: Words each worker remembers, in two generations.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Symbols of a word up to which scanning a list beats a heap.
 SHORT = 48
+#: Characters encoded at once.
+CHUNK = 500_000
 
 
 class Words(dict):
@@ -121,16 +125,18 @@ class PieceCodec:
                 wrong.add(word)
         return wrong
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[int]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int]]:
         """Ids of each text, and how many of its words the library corrected."""
         if len(self.words) > REMEMBERED:
             self.words = Words(self.encode_word, dict(self.words))
         split = [split_words(self.library.normalize(t)) for t in texts]
-        ids = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+        ids = [self.join(words) for words in split]
         if not (wrong := self.corrections()):
             return ids, [0] * len(texts)
-        return ([list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split],
-                [sum(w in wrong for w in words) for words in split])
+        return [self.join(words) for words in split], [sum(w in wrong for w in words) for words in split]
+
+    def join(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
 
 
 def split_words(text: str) -> list[str]:
@@ -155,11 +161,13 @@ def encode(text: Column, model: bytes) -> Column:
     """Struct of ``ids`` and ``corrected`` for whole texts; a NULL or empty text has no ids."""
     @F.arrow_udf("ids ARRAY<INT>, corrected INT")
     def ids_of(batch: pa.Array) -> pa.Array:
-        ids, corrected = codec(model).encode([t or "" for t in batch.to_pylist()])
+        ids, corrected = [], []
+        for part in chunks([t or "" for t in batch.to_pylist()], CHUNK):
+            for all_, new in zip((ids, corrected), codec(model).encode(part)):
+                all_.extend(new)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.fromiter((i for x in ids for i in x), np.int32, ends[-1])
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, flat), pa.array(corrected, pa.int32())],
-                                          ["ids", "corrected"])
+        lists = pa.ListArray.from_arrays(ends, np.concatenate(ids or [np.empty(0, np.int32)]))
+        return pa.StructArray.from_arrays([lists, pa.array(corrected, pa.int32())], ["ids", "corrected"])
     return ids_of(text)
 
 
@@ -167,5 +175,6 @@ def decode(ids: Column, model: bytes) -> Column:
     """Text of each list of ids; NULL gives an empty text."""
     @F.arrow_udf("string")
     def text_of(batch: pa.Array) -> pa.Array:
-        return pa.array(codec(model).library.decode([x or [] for x in batch.to_pylist()]), pa.string())
+        library = codec(model).library
+        return pa.array([library.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch], pa.string())
     return text_of(ids)

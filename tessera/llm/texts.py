@@ -6,6 +6,8 @@ from tab to carriage return. A NULL text counts as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,16 @@ def repeated_words(word_array: Column, width: int = 8) -> Column:
         return F.when(F.size(F.array_distinct(w)) < F.size(w), bind(located, repeats)).otherwise(0)
 
     return bind(bind(hashes, windows), covered).cast("long")
+
+
+def chunks(texts: list[str], size: int) -> Iterator[list[str]]:
+    """Neighbouring texts of about ``size`` characters together; a longer text is alone."""
+    part, total = [], 0
+    for text in texts:
+        if part and total + len(text) > size:
+            yield part
+            part, total = [], 0
+        part.append(text)
+        total += len(text)
+    if part:
+        yield part
