@@ -80,21 +80,16 @@ def labelled(found: dict[str, Column], fields: list[str]) -> Column:
     return F.concat(*map(label, found))
 
 
-def nearby(docs: DataFrame, reach: int) -> DataFrame:
-    """How many documents have a term within ``reach`` characters of a value, and in how many wordings."""
-    text = F.col("text")
-    found = personal_data(text)
-    spans = labelled(found, ["start", "end", "value"])
-    beside = docs.select("text", F.explode(spans).alias("s")).select(
+def surroundings(docs: DataFrame, reach: int) -> DataFrame:
+    """Each value with the ``reach`` characters on both sides, and how often this wording occurs."""
+    spans = labelled(personal_data(F.col("text")), ["start", "end", "value"])
+    return docs.select("text", F.explode(spans).alias("s")).select(
         F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.concat(
             # Words cut by the window's edge don't count.
             F.regexp_replace(F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))"),
                              r"^[\p{L}\p{N}]+", ""), F.lit(" "),
-            F.regexp_replace(F.expr(f"substring(text, s.end + 1, {reach})"), r"[\p{L}\p{N}]+$", "")).alias("around"))
-    wordings = beside.groupBy("entity", "around").agg(F.count("*").alias("n"))
-    return wordings.select("entity", "n", F.explode(F.array_distinct(F.regexp_extract_all(
-        "around", F.lit(TERM), F.lit(0)))).alias("term")).groupBy("entity", "term").agg(
-        F.sum("n").alias("together"), F.count("*").alias("wordings"))
+            F.regexp_replace(F.expr(f"substring(text, s.end + 1, {reach})"), r"[\p{L}\p{N}]+$", "")).alias("around")).groupBy(
+        "entity", "around").agg(F.count("*").alias("n"))
 
 
 def terms_in(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -111,14 +106,25 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.9, min_wordings: int
     1 - log(p') / log(p). Evidence must come from ``min_wordings`` different surroundings,
     so copies of one text prove nothing.
     """
-    pairs = stage(nearby(docs, reach).where(F.col("wordings") >= min_wordings), "disclosure-pairs")
-    entity_total = pairs.groupBy("entity").agg(F.max("together").alias("of_entity"))
-    term_total = terms_in(docs, pairs.select("term").distinct()).groupBy("term").agg(F.count("*").alias("of_term"))
     total = max(docs.count(), 2)
-    share = 1 - F.log(F.least(F.col("together") / F.col("of_term"), F.lit(1.0))) / F.log(
-        F.least(F.col("of_entity") / total, F.lit(1 - 1 / total)))
-    return stage(pairs.join(entity_total, "entity").join(term_total, "term").where(share >= threshold)
-                 .select("term").distinct(), "disclosing-terms")
+
+    def share(of_term: str) -> Column:
+        """Part of the value's information that the term reveals if it occurs ``of_term`` times."""
+        beside = F.log(F.least(F.col("together") / F.col(of_term), F.lit(1.0)))
+        return 1 - beside / F.log(F.least(F.col("of_entity") / total, F.lit(1 - 1 / total)))
+
+    wordings = stage(surroundings(docs, reach), "disclosure-wordings")
+    pairs = wordings.select("entity", "n", F.explode(F.array_distinct(F.regexp_extract_all(
+        "around", F.lit(TERM), F.lit(0)))).alias("term")).groupBy("entity", "term").agg(
+        F.sum("n").alias("together"), F.count("*").alias("wordings"))
+    # A term beside many values reveals none of them; only the others are counted in all texts.
+    beside_any = pairs.groupBy("term").agg(F.sum("together").alias("beside_any"))
+    entities = wordings.groupBy("entity").agg(F.sum("n").alias("of_entity"))
+    likely = stage(pairs.where(F.col("wordings") >= min_wordings).join(entities, "entity").join(beside_any, "term")
+                   .where(share("beside_any") >= threshold), "disclosure-candidates")
+    in_texts = terms_in(docs, likely.select("term").distinct()).groupBy("term").agg(F.count("*").alias("in_texts"))
+    return stage(likely.join(in_texts, "term").withColumn("of_term", F.greatest("beside_any", "in_texts")).where(
+        share("of_term") >= threshold).select("term").distinct(), "disclosing-terms")
 
 
 def find_personal(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **thresholds) -> DataFrame:

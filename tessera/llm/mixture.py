@@ -89,7 +89,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     sized = stage(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                               texts.count_words(F.col(text)).alias("size")), "mixture-sizes")
     sources = stage(targets(sized, list(weights), share, max_passes), "mixture-sources")
-    chunks = max(1, sized.count() // 10_000)
+    chunks = max(1, sized.count() // 2_000)
     rows = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select(
         "doc_id", "size", "number", "source_size", "target", shuffled.alias("place"))
     rows = rows.withColumn("chunk", F.floor((F.col("place") / 2.0 ** 64 + 0.5) * chunks))
