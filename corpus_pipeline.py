@@ -28,6 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = stage(simhash.near_duplicates(docs), "near-duplicate-groups")
     repeated = stage(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     firsts = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return firsts
     return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
         firsts.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 

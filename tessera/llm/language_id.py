@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import chunks
-from tessera.session import ship_package
+from tessera.session import ship_package, stage
 
 #: First and last code point of the main blocks of each script.
 SCRIPTS = {
@@ -156,7 +156,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").agg((per_language / F.count("*")).alias("rate"))
+    # Written first, so that Spark knows how small it is and doesn't shuffle the texts for it.
+    sizes = stage(rows.groupBy("lang").agg((per_language / F.count("*")).alias("rate")), "language-rates")
     sample = rows.join(sizes, "lang").where(
         F.pmod(F.xxhash64(F.lit("languages"), "key"), F.lit(1_000_000)) < F.col("rate") * 1_000_000)
     counted = (sample.select("lang", "text").mapInPandas(count_trigrams, "lang STRING, slot INT, n LONG")
