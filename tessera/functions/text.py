@@ -46,15 +46,19 @@ def split_credits(c: Column | str) -> Column:
     return F.struct(directors.alias("directors"), stars.alias("stars"))
 
 
+def _number(c: Column) -> Column:
+    """Plain decimal text as a double. A cast alone would also take ``12f`` or ``90d``."""
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"), c.try_cast("double"))
+
+
 def parse_grouped_number(c: Column | str) -> Column:
     """``21,062`` to 21062.0; anything that is not a number (NaN included) to NULL."""
-    x = F.replace(_col(c), F.lit(","), F.lit("")).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    return _number(F.replace(_col(c), F.lit(","), F.lit("")))
 
 
 def int_or_zero(c: Column | str) -> Column:
     """Numeric text truncated toward zero to an integer; missing or non-numeric gives 0."""
-    return F.coalesce(_col(c).try_cast("double").try_cast("int"), F.lit(0))
+    return F.coalesce(_number(_col(c)).try_cast("int"), F.lit(0))
 
 
 def shorten(c: Column | str, n: int = 30) -> Column:

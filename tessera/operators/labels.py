@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from tessera.session import ship_package
+from tessera.session import ship_package, stage
 
 REQUIRED_POST_COLUMNS = ["post_id", "tag_name", "tag_id", "tag_position", "title"]
 
@@ -26,12 +26,11 @@ def primary_labels(df: DataFrame, position: int = 0, label: str = "tag_name",
 def drop_rare_labels(df: DataFrame, label: str, min_count: int = 100) -> DataFrame:
     """Keep rows whose label has at least ``min_count`` rows (repeats counted).
 
-    The per-label counts are a partial/final aggregate; the semi join back is
-    broadcast by adaptive execution when the label table is small, and a
-    sort-merge join with skew splitting when it is not.
+    The labels to keep are written first. Spark then knows their size and broadcasts
+    them while they are few, instead of shuffling all rows by a skewed label.
     """
-    keep = (df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= min_count).select(label))
+    keep = stage(df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") >= min_count).select(label), "frequent-labels")
     return df.join(keep, label, "left_semi")
 
 

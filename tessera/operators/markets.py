@@ -35,21 +35,28 @@ def to_decimal(c: Column) -> Column:
     return c.try_cast(DECIMAL)
 
 
-def _valid_data(body: Column) -> Column:
-    return body.isNotNull() & F.col("_parsed.data").isNotNull()
+def usable_data(body: Column) -> Column:
+    """Elements of the ``data`` array; NULL unless the whole text is one JSON value with such an array.
+
+    Read inside brackets, so that text after the value can't pass unseen.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.transform(F.array(whole), lambda v: F.when(
+        F.size(F.try_variant_get(v, "$", "array<variant>")) == 1,
+        F.try_variant_get(v, "$[0].data", "array<variant>")))[0]
 
 
-def response_rejects(responses: DataFrame) -> DataFrame:
-    """Stored responses without usable data: a non-200 status, or a NULL, non-JSON or data-less body.
+def response_rejects(responses: DataFrame, body: str = "body", status: str = "status",
+                     ok_status: int = 200, key: str = "response_id") -> DataFrame:
+    """Stored responses without usable data: another status, or a NULL, non-JSON or data-less body.
 
-    reason is ``status`` for a failed status, else ``body``; one row per response_id.
+    reason is ``status`` for a failed status, else ``body``; one row per ``key``.
     """
-    parsed = responses.withColumn("_parsed", F.from_json("body", "STRUCT<data: ARRAY<STRING>>"))
-    bad_status = F.col("status") != 200
-    bad = parsed.where(bad_status | ~F.coalesce(_valid_data(F.col("body")), F.lit(False)))
-    return (bad.select("response_id", "endpoint", "requested_at", "status",
-                       F.when(bad_status, "status").otherwise("body").alias("reason"))
-            .dropDuplicates(["response_id"]))
+    bad_status = ~F.col(status).eqNullSafe(F.lit(ok_status))
+    named = [c for c in (key, "endpoint", "requested_at", status) if c in responses.columns]
+    bad = responses.where(bad_status | usable_data(F.col(body)).isNull())
+    found = bad.select(*named, F.when(bad_status, "status").otherwise("body").alias("reason"))
+    return found.dropDuplicates([key] if key in responses.columns else None)
 
 
 def unwrap_responses(responses: DataFrame, item_schema: str, body: str = "body",
@@ -58,19 +65,20 @@ def unwrap_responses(responses: DataFrame, item_schema: str, body: str = "body",
     """(items, rejects) from stored API responses whose body wraps a ``data`` array.
 
     items: one row per array element with its 0-based ``position`` and the
-    element as struct ``item`` (``item_schema``, leaves best read as text),
-    plus the ``keep`` columns. rejects: responses with another status, or a
-    body that is missing, not JSON, or without a data array, as
-    ``response_rejects`` reports them.
+    element as struct ``item`` (``item_schema``, leaves best read as text; NULL
+    for an element that is no object), plus the ``keep`` columns. rejects:
+    responses with another status, or a body that is missing, not JSON, or
+    without a data array, as ``response_rejects`` reports them. Every response is
+    in one of the two, unless its array is empty.
     """
     cols = keep or []
-    parsed = responses.where(F.col(status) == ok_status).select(
-        *cols, F.from_json(F.col(body), f"STRUCT<data: ARRAY<{item_schema}>>").alias("_parsed"))
+    elements = F.transform(usable_data(F.col(body)), lambda v: F.from_json(F.to_json(v), item_schema))
     # posexplode of a missing array gives no rows; a separate NULL filter would be
     # pushed below the projection and parse every body a second time.
-    items = (parsed.select(*cols, F.posexplode("_parsed.data").alias("position", "item"))
+    items = (responses.where(F.col(status) == ok_status)
+             .select(*cols, F.posexplode(elements).alias("position", "item"))
              .withColumn("position", F.col("position").cast("int")))
-    return items, response_rejects(responses)
+    return items, response_rejects(responses, body, status, ok_status)
 
 
 def unwrap_history(responses: DataFrame, dedupe: bool = True,
@@ -109,15 +117,16 @@ def unwrap_listing(responses: DataFrame, dedupe: bool = True) -> DataFrame:
                         to_decimal(rec["priceUsd"]).alias("price_usd"))
 
 
-def latest_response(rows: DataFrame, time_col: str = "requested_at",
-                    id_col: str = "response_id") -> DataFrame:
-    """Rows of the single latest response: greatest time, ties by greater id.
+def latest_listing(responses: DataFrame) -> DataFrame:
+    """The latest successful listing response, at most one row, even if it lists nothing.
 
-    The latest key is a one-row aggregate, so the join back is a broadcast of one row.
+    Greatest time, ties by greater id; a one-row aggregate over all responses.
     """
-    latest = rows.agg(F.max(F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"))).alias("k"))
-    keyed = latest.select(F.col("k.i").alias("_latest_id"))
-    return rows.join(F.broadcast(keyed), F.col(id_col) == F.col("_latest_id")).drop("_latest_id")
+    usable = responses.where((F.col("status") == 200) & (F.col("endpoint") == LISTING_ENDPOINT)
+                             & usable_data(F.col("body")).isNotNull())
+    columns = ["response_id", "requested_at", "endpoint", "status", "body"]
+    return (usable.agg(F.max_by(F.struct(*columns), F.struct("requested_at", "response_id")).alias("latest"))
+            .where("latest IS NOT NULL").select("latest.*"))
 
 
 def top_ranked(listing: DataFrame, n: int = 50) -> DataFrame:

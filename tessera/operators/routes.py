@@ -18,6 +18,8 @@ from tessera.session import compute_partitions, ship_package
 CANDIDATE_SCHEMA = "route_id BIGINT, candidate INT, tour ARRAY<STRING>, length DOUBLE"
 # Numbers held per search batch (distance matrices and populations), about 128 MB of float64.
 BATCH_ELEMENTS = 1 << 24
+# Points of whole routes that a task gathers before it searches them.
+GROUP_POINTS = 50_000
 
 
 def route_points(stops: DataFrame) -> DataFrame:
@@ -128,15 +130,14 @@ def evolve_batch(xy: np.ndarray, rngs: list[np.random.Generator], population: in
     keep = max(1, min(population, int(population * selection)))
     n_children = population - keep
     half = n // 2
-    diff = xy[:, :, None, :] - xy[:, None, :, :]
-    dist = np.sqrt((diff ** 2).sum(axis=3))
     successor = np.roll(np.arange(n), -1)
     r3 = np.arange(routes)[:, None, None]
     r2 = np.arange(routes)[:, None]
     offsets = np.arange(2 * n)
 
     def measure(pop: np.ndarray) -> np.ndarray:
-        return dist[r3, pop, pop[:, :, successor]].sum(axis=2)
+        stops = xy[r3, pop]
+        return np.sqrt(((stops - stops[:, :, successor]) ** 2).sum(axis=3)).sum(axis=2)
 
     pop = np.stack([rng.random((population, n)).argsort(axis=1) for rng in rngs])
     active = np.ones(routes, dtype=bool)
@@ -188,34 +189,43 @@ def _route_rng(seed: int, route: int) -> np.random.Generator:
 
 def optimize_routes(points: DataFrame, population: int = 50, selection: float = 0.5,
                     mutation: float = 0.1, generations: int = 500, target: float | None = None,
-                    seed: int = 0, max_stops: int = 2000) -> DataFrame:
+                    seed: int = 0) -> DataFrame:
     """Candidate tours per route: (route_id, candidate, tour, length).
 
     Routes are range-partitioned by (number of stops, route), so a partition
     holds whole routes of few sizes; each size's routes evolve together as one
     array, each from its own generator seeded by (seed, route_id), so results
-    do not depend on partitioning. Routes with more than ``max_stops`` points
-    are not searched: their single candidate is the tour as listed, measured
-    by ``route_lengths``, and no route is dropped.
+    do not depend on partitioning. A partition is read as a stream: routes are
+    searched as soon as ``GROUP_POINTS`` points of whole routes have arrived, so
+    memory follows the longest route and not the partition.
     """
     spark = points.sparkSession
     ship_package(spark)
     sizes = points.groupBy("route_id").agg(F.count(F.lit(1)).alias("_n"))
-    small = points.join(sizes.where(F.col("_n") <= max_stops), "route_id")
-    large = points.join(sizes.where(F.col("_n") > max_stops).select("route_id"), "route_id", "left_semi")
 
     def search(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["_n", "route_id", "line_no"], kind="stable")
+        held, points_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            points_held += len(batch)
+            if points_held >= GROUP_POINTS:
+                pdf = pd.concat(held, ignore_index=True)
+                whole = pdf["route_id"] != pdf["route_id"].iloc[-1]  # the last may go on
+                if whole.any():
+                    yield from search_group(pdf[whole])
+                held = [pdf[~whole]]
+                points_held = len(held[0]) if whole.any() else 0
+        if held:
+            yield from search_group(pd.concat(held, ignore_index=True))
+
+    def search_group(pdf):
         for n, same in pdf.groupby("_n", sort=True):
             n = int(n)
             ids = same["route_id"].to_numpy()
             routes = ids[np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])].astype(np.int64)
             all_xy = same[["x", "y"]].to_numpy(dtype=float).reshape(len(routes), n, 2)
             all_names = same["stop"].to_numpy().reshape(len(routes), n)
-            per_batch = max(1, BATCH_ELEMENTS // (n * n + 4 * population * n))
+            per_batch = max(1, BATCH_ELEMENTS // (8 * population * n))
             for lo in range(0, len(routes), per_batch):
                 ids_b = routes[lo:lo + per_batch]
                 rngs = [_route_rng(seed, int(r)) for r in ids_b]
@@ -233,16 +243,9 @@ def optimize_routes(points: DataFrame, population: int = 50, selection: float =
     # keeps at least one task per core instead of letting adaptive execution
     # coalesce the few input bytes into one partition.
     parts = compute_partitions(spark)
-    searched = (small.select("route_id", "stop", "line_no", "x", "y", "_n")
-                .repartitionByRange(parts, "_n", "route_id")
-                .mapInPandas(search, CANDIDATE_SCHEMA))
-    listed = (large.groupBy("route_id")
-              .agg(F.sort_array(F.collect_list(F.struct("line_no", "stop"))).alias("_s"))
-              .select("route_id", F.lit(0).alias("candidate"),
-                      F.transform("_s", lambda s: s["stop"]).alias("tour"))
-              .join(route_lengths(large).select("route_id", "length"), "route_id"))
-    return searched.unionByName(listed)
-
+    return (points.join(sizes, "route_id").select("route_id", "stop", "line_no", "x", "y", "_n")
+            .repartitionByRange(parts, "_n", "route_id").sortWithinPartitions("_n", "route_id", "line_no")
+            .mapInPandas(search, CANDIDATE_SCHEMA))
 
 def best_routes(candidates: DataFrame) -> DataFrame:
     """(route_id, n_candidates, tour, length): the shortest candidate per route; ties by tour."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import markets as ops
-from tessera.session import run_dir, use_utc
+from tessera.session import run_dir, stage, use_utc
 from tessera.sources.files import read_csv, write_csv, write_parquet, write_snapshot
 from tessera.sources.schemas import API_RESPONSE_SCHEMA, table_path
 
@@ -32,12 +32,6 @@ def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_responses(spark, table_path(sf_dir, "api_responses"))
 
 
-def latest_listing_date(listing: DataFrame) -> dt.date | None:
-    """UTC date of the latest successful listing (a one-row aggregate)."""
-    row = (ops.latest_response(listing).agg(F.max(F.to_date("requested_at")).alias("d")).first())
-    return row["d"] if row else None
-
-
 def run_price_snapshot(spark: SparkSession, responses: DataFrame, root: str,
                        as_of: dt.date | None = None, n: int = TOP_N) -> DataFrame:
     """Whole daily job; returns the snapshot rows written for ``as_of``.
@@ -47,21 +41,21 @@ def run_price_snapshot(spark: SparkSession, responses: DataFrame, root: str,
     """
     use_utc(spark)
     write_parquet(ops.response_rejects(responses), f"{root}/rejects")
-    listing = ops.unwrap_listing(responses, dedupe=False)
-    top = ops.top_ranked(ops.latest_response(listing), n)
+    latest = stage(ops.latest_listing(responses), "latest-listing")
+    top = ops.top_ranked(ops.unwrap_listing(latest, dedupe=False), n)
     if as_of is None:
-        as_of = latest_listing_date(listing)
+        found = latest.select(F.to_date("requested_at")).first()
+        as_of = found[0] if found else dt.date.today()
     # At most ``n`` ids: a bounded broadcast, applied before any body is parsed.
     top_ids = top.select(F.col("id").alias("asset_id"))
     history = ops.unwrap_history(responses, dedupe=False, assets=F.broadcast(top_ids))
-    daily = ops.daily_prices(history)
+    daily = stage(ops.daily_prices(history), "daily-prices")
     write_csv(daily.repartition("asset_id"), f"{root}/prices", partition_by=["asset_id"])
     snapshot = ops.period_returns(daily).select(
+        "Asset", "Value", "Day", "Week", "Month")
+    path = write_snapshot(snapshot, f"{root}/snapshots", as_of)
+    return spark.read.parquet(path).select(
         F.lit(as_of).cast("date").alias("snapshot_date"), "Asset", "Value", "Day", "Week", "Month")
-    write_snapshot(snapshot, f"{root}/snapshots")
-    return (spark.read.parquet(f"{root}/snapshots")
-            .where(F.col("snapshot_date") == F.lit(as_of).cast("date"))
-            .select("snapshot_date", "Asset", "Value", "Day", "Week", "Month"))
 
 
 # --- queries over a folder of tables -------------------------------------------------
@@ -83,8 +77,8 @@ def asset_listing_unwrap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_ranked_assets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First fifty assets ranked within the top fifty, from the latest listing."""
-    listing = ops.unwrap_listing(_responses(spark, sf_dir), dedupe=False)
-    return ops.top_ranked(ops.latest_response(listing), TOP_N)
+    latest = ops.latest_listing(_responses(spark, sf_dir))
+    return ops.top_ranked(ops.unwrap_listing(latest, dedupe=False), TOP_N)
 
 
 def asset_daily_prices(spark: SparkSession, sf_dir: str) -> DataFrame:

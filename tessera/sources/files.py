@@ -59,7 +59,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
-def write_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:
-    """Write rows partitioned by date, replacing only the dates present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+def write_snapshot(df: DataFrame, path: str, day, date_col: str = "snapshot_date") -> str:
+    """Replace the rows of one day, also by none; returns the day's folder."""
+    folder = f"{path}/{date_col}={day}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder

@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, and a folder cannot be overwritten while a plan
 still reads it. Each change therefore writes a complete new version folder
-``v=<n>`` and then a commit marker ``_commits/<n>``; readers take the highest
+``v=<n>`` and then a commit marker ``_commits/<n>.<change>``; readers take the highest
 committed version. A version whose marker is missing is ignored and rewritten
 on retry, so a crash between the two steps loses nothing. Old versions are
 kept; their retention is left to the table's owner.
@@ -25,22 +25,23 @@ class VersionedTable:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, version: int):
-        return self._path(f"{self.root}/_commits/{version:020d}")
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
+    def _commits(self) -> list[tuple[int, str]]:
         folder = self._path(f"{self.root}/_commits")
         if not self._fs.exists(folder):
             return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(folder)
-                      if s.getPath().getName().isdigit())
+        names = [s.getPath().getName().partition(".") for s in self._fs.listStatus(folder)]
+        return sorted((int(number), change) for number, _, change in names if number.isdigit())
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return [v for v, _ in self._commits()]
 
-    def is_committed(self, version: int) -> bool:
-        return bool(self._fs.exists(self._marker(version)))
+    def has(self, change: str) -> bool:
+        """Whether the change with this name has been committed."""
+        return any(c == change for _, c in self._commits())
 
-    def latest(self, before: int | None = None) -> int | None:
-        found = [v for v in self.versions() if before is None or v < before]
+    def latest(self) -> int | None:
+        found = self.versions()
         return found[-1] if found else None
 
     def create_if_absent(self) -> None:
@@ -55,9 +56,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v:020d}")
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Write ``rows`` as ``version``, then its marker."""
+    def commit(self, version: int, rows: DataFrame, change: str = "") -> None:
+        """Write ``rows`` as ``version``, then its marker, which also names the change."""
         names = self.spark.createDataFrame([], self.schema).columns
         rows.select(*names).write.mode("overwrite").parquet(f"{self.root}/v={version:020d}")
-        self._fs.create(self._marker(version), True).close()
+        marker = f"{version:020d}.{change}" if change else f"{version:020d}"
+        self._fs.create(self._path(f"{self.root}/_commits/{marker}"), True).close()
 

@@ -36,10 +36,11 @@ class TagStreamSink:
             self._folder(batch_id))
 
     def results(self) -> DataFrame:
+        """One row per post, also after a query with a new checkpoint has scored posts again."""
         folders = list_folders(self.spark, f"{self.root}/results")
         if not folders:
             return self.spark.createDataFrame([], RESULT_SCHEMA)
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(*folders)
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(*folders).dropDuplicates(["post_id"])
 
 
 def run_tag_stream(spark: SparkSession, stream: DataFrame, bundle: str, root: str,

@@ -38,9 +38,9 @@ def test_split_credits(spark, raw, directors, stars):
 
 
 def test_numbers(spark):
-    assert [_one(spark, v, T.parse_grouped_number("s")) for v in ["21,062", "n/a", None, "NaN"]] == [
-        21062.0, None, None, None]
-    assert [_one(spark, v, T.int_or_zero("s")) for v in ["90.9", None, "90", "x", "-2.5"]] == [90, 0, 90, 0, -2]
+    assert [_one(spark, v, T.parse_grouped_number("s")) for v in ["21,062", "n/a", None, "NaN", "12f"]] == [
+        21062.0, None, None, None, None]
+    assert [_one(spark, v, T.int_or_zero("s")) for v in ["90.9", None, "90", "x", "-2.5", "90d"]] == [90, 0, 90, 0, -2, 0]
 
 
 def test_format_price_and_shorten(spark):

@@ -127,8 +127,31 @@ def test_top_ranked_ignores_a_stored_copy(spark):
     recs = [{"id": f"a{i}", "rank": str(i + 1)} for i in range(3)]
     body = json.dumps({"data": recs})
     row = (9, "assets", dt.datetime(2024, 1, 1), 200, body)
-    listing = ops.unwrap_listing(spark.createDataFrame([row, row], RESP), dedupe=False)
-    assert [r.id for r in ops.top_ranked(ops.latest_response(listing), 2).collect()] == ["a0", "a1"]
+    listing = ops.unwrap_listing(ops.latest_listing(spark.createDataFrame([row, row], RESP)), dedupe=False)
+    assert [r.id for r in ops.top_ranked(listing, 2).collect()] == ["a0", "a1"]
+
+
+def test_an_empty_latest_listing_counts(spark, tmp_path):
+    old = json.dumps({"data": [{"id": "a", "rank": "1"}]})
+    history = json.dumps({"data": [{"priceUsd": "2", "time": 1704067200000}]})
+    rows = [(1, "assets", dt.datetime(2024, 1, 1), 200, old),
+            (2, "assets/a/history?interval=d1", dt.datetime(2024, 1, 1), 200, history)]
+    day, root = dt.date(2024, 1, 2), str(tmp_path / "daily")
+    assert plan.run_price_snapshot(spark, spark.createDataFrame(rows, RESP), root, as_of=day).count() == 1
+    rows.append((3, "assets", dt.datetime(2024, 1, 2), 200, '{"data": []}'))
+    assert plan.run_price_snapshot(spark, spark.createDataFrame(rows, RESP), root, as_of=day).count() == 0
+
+
+def test_every_response_lands_in_one_place(spark):
+    # Made-up bodies: mixed elements, single quotes, text after the value.
+    bodies = ['{"data": [{"priceUsd": "1"}, 5, null, {"priceUsd": 2}]}', "{'data': [1]}", '{"data": [1]} rest', None,
+              '{"data": [1]}, {"data": [2]}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "n INT, raw STRING").selectExpr("n", "raw", "201 AS code")
+    items, rejects = ops.unwrap_responses(df, "STRUCT<priceUsd: STRING>", body="raw", status="code", keep=["n"], ok_status=201)
+    assert [(r.n, r.position, r.item and r.item.priceUsd) for r in items.orderBy("n", "position").collect()] == [
+        (0, 0, "1"), (0, 1, None), (0, 2, None), (0, 3, "2")]
+    assert rejects.count() == 1 and rejects.columns == ["code", "reason"]
+    assert ops.response_rejects(df, "raw", "code", 201, key="n").count() == 4
 
 
 def test_from_wide_reads_asset_by_position(spark):

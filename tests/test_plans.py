@@ -48,9 +48,9 @@ def test_scan_prunes_columns(spark, sf):
     assert "block" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_top_assets_broadcast_is_bounded(spark, sf):
+def test_top_assets_need_no_join(spark, sf):
     plan = _plan(price_returns.top_ranked_assets(spark, sf))
-    assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan
+    assert "TakeOrderedAndProject" in plan and "Join" not in plan
 
 
 FACT_LEVEL = [

@@ -67,18 +67,21 @@ def test_small_routes_reach_optimum_and_repeat(spark):
 
 
 def test_target_stops_early():
-    rng = np.random.default_rng(0)
-    names = np.array(["a", "b", "c", "d"])
-    xy = np.array([[0, 0], [3, 0], [3, 4], [0, 4]], dtype=float)
-    found = ops.evolve_tours(names, xy, rng, generations=500, target=1e9)
-    assert len(found) == 50
-
-
-def test_large_routes_keep_listed_order(spark):
-    rows = [(9, i + 1, f"s{i}", i, 0) for i in range(6)]
-    cands = ops.optimize_routes(ops.route_points(_stops(spark, rows)), max_stops=3).collect()
-    assert len(cands) == 1 and cands[0].tour == [f"s{i}" for i in range(6)]
-    assert cands[0].length == pytest.approx(10)
+    xy = np.random.default_rng(1).random((12, 2)) * 100
+    best = [min(length for _, length in ops.evolve_tours(np.arange(12), xy, np.random.default_rng(0), target=target))
+            for target in (1e9, None)]
+    assert best[0] > best[1]
+
+
+def test_large_routes_are_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(ops, "GROUP_POINTS", 1000)
+    draw = np.random.default_rng(2)
+    rows = [(9, i + 1, f"s{i}", int(x), int(y)) for i, (x, y) in enumerate(draw.integers(0, 999, (2500, 2)))]
+    rows += [(r, i + 1, f"s{i}", i * r % 7, i) for r in range(20, 30) for i in range(4)]
+    points = ops.route_points(_stops(spark, rows))
+    best = {r.route_id: r for r in ops.best_routes(ops.optimize_routes(points, generations=20)).collect()}
+    assert len(best) == 11 and sorted(best[9].tour) == sorted(f"s{i}" for i in range(2500))
+    assert best[9].n_candidates == 50 and best[9].tour != [f"s{i}" for i in range(2500)]
 
 
 @pytest.mark.parametrize("query, sql", [
