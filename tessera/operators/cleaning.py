@@ -88,14 +88,47 @@ def stock_report(picks: DataFrame, name_chars: int = 30) -> tuple[DataFrame, Dat
     return in_stock(picks, name_chars), unavailable(picks, name_chars)
 
 
+def breadcrumb(product: str) -> F.Column:
+    """Home, department, category and subcategory of a product."""
+    attrs = F.col(f"{product}.AdditionalAttributes")
+    return F.array(F.lit("Home"),
+                   flatten_json_list(attrs["piesdepartmentnamesjson"]),
+                   flatten_json_list(attrs["piescategorynamesjson"]),
+                   flatten_json_list(attrs["piessubcategorynamesjson"]))
+
+
 def product_breadcrumbs(bundles: DataFrame) -> DataFrame:
     """One row per listed product with its bundle's name and a four-step breadcrumb."""
-    attrs = F.col("p.AdditionalAttributes")
-    crumb = F.array(F.lit("Home"),
-                    flatten_json_list(attrs["piesdepartmentnamesjson"]),
-                    flatten_json_list(attrs["piescategorynamesjson"]),
-                    flatten_json_list(attrs["piessubcategorynamesjson"]))
     return (bundles.select("page_id", "bundle_pos", "name",
                            F.posexplode("products").alias("product_pos", "p"))
             .select("page_id", "bundle_pos", F.col("product_pos").cast("int"),
-                    F.col("name").alias("products"), crumb.alias("breadcrumb")))
+                    F.col("name").alias("products"), breadcrumb("p").alias("breadcrumb")))
+
+
+CATALOG_SCHEMA = (
+    "barcode STRING, name STRING, price DOUBLE, is_in_stock BOOLEAN, breadcrumb ARRAY<STRING>, "
+    "page_id BIGINT, bundle_pos INT, product_pos INT, first_seen TIMESTAMP, last_seen TIMESTAMP")
+
+
+def catalog_listings(pages: DataFrame) -> DataFrame:
+    """Every listed product with a barcode, in the columns of the catalogue."""
+    bundles = pages.select("page_id", "requested_at", F.posexplode("bundles").alias("bundle_pos", "b"))
+    products = bundles.select("page_id", "requested_at", "bundle_pos", F.posexplode(
+        F.coalesce("b.Products", "b.Product")).alias("product_pos", "p"))
+    return products.where("p.Barcode IS NOT NULL").select(
+        F.col("p.Barcode").alias("barcode"), F.col("p.Name").alias("name"), F.col("p.Price").alias("price"),
+        F.col("p.IsInStock").alias("is_in_stock"), breadcrumb("p").alias("breadcrumb"), "page_id", "bundle_pos",
+        "product_pos", F.col("requested_at").alias("first_seen"), F.col("requested_at").alias("last_seen"))
+
+
+def merge_catalog(catalog: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per barcode: its newest listing, and when it was first and last seen.
+
+    The order of merging does not matter, nor does merging a page twice.
+    """
+    newest = ["last_seen", "page_id", "bundle_pos", "product_pos"]
+    rows = catalog.unionByName(listings)
+    others = [c for c in catalog.columns if c not in ("barcode", "first_seen")]
+    return (rows.groupBy("barcode").agg(F.max_by(F.struct(*others), F.struct(*newest)).alias("_new"),
+                                        F.min("first_seen").alias("first_seen"))
+            .select("barcode", "_new.*", "first_seen").select(*catalog.columns))

@@ -168,3 +168,35 @@ def export_versions(df: DataFrame, key: str = "id", updated: str = "updated_on",
                  F.max(parsed).alias("last_update"),
                  (F.count_distinct(F.col(flag)) > 1).alias("flag_changed"))
             .where(F.col("versions") > 1))
+
+
+def near_repeats(incidents: DataFrame, feet: int = 1320, days: int = 28) -> DataFrame:
+    """(id, earlier_incidents): earlier incidents of the same type nearby, per incident.
+
+    Counts the other ids with a row of exactly the same type, at most ``feet`` away
+    in a straight line and earlier by at most ``days`` times 24 hours. Rows without
+    both coordinates or a readable date are left out; repeated rows count once.
+
+    Rows meet by type, square of ``feet`` and span of ``days``: each earlier row is sent
+    to its own and the eight neighbouring squares, and to its own and the next
+    span, so a row is compared only with what happened around it.
+    """
+    span = days * 86_400
+    rows = incidents.where("x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL").select(
+        "id", "primary_type", F.col("x_coordinate").cast("long").alias("x"), F.col("y_coordinate").cast("long").alias("y"),
+        F.explode(F.array(F.unix_timestamp(parse_timestamp("date")))).alias("at")).where("at IS NOT NULL").distinct()
+
+    def cell(c: str, size: int) -> Column:
+        return F.floor(F.col(c) / size)
+
+    later = rows.withColumns({"cx": cell("x", feet), "cy": cell("y", feet), "ct": cell("at", span)})
+    near = F.array(*[F.struct((cell("x", feet) + i).alias("cx"), (cell("y", feet) + j).alias("cy"),
+                              (cell("at", span) + k).alias("ct")) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (0, 1)])
+    earlier = rows.select(F.col("id").alias("other"), "primary_type", F.col("x").alias("ox"), F.col("y").alias("oy"),
+                          F.col("at").alias("before"), F.inline(near))
+    apart = (F.col("x") - F.col("ox")) * (F.col("x") - F.col("ox")) + (F.col("y") - F.col("oy")) * (F.col("y") - F.col("oy"))
+    pairs = later.join(earlier, ["primary_type", "cx", "cy", "ct"]).where(
+        (F.col("id") != F.col("other")) & (F.col("before") < F.col("at")) & (F.col("at") - F.col("before") <= span)
+        & (apart <= feet * feet)).select("id", "other")
+    alone = rows.select("id", F.lit(None).cast("bigint").alias("other"))
+    return pairs.union(alone).groupBy("id").agg(F.count_distinct("other").alias("earlier_incidents"))

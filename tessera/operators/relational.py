@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 
 def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
-            casts: dict[str, str] | None = None) -> DataFrame:
-    """Select, drop and cast columns; a value that does not cast becomes NULL."""
+            casts: dict[str, str] | None = None, strict: bool = False) -> DataFrame:
+    """Select, drop and cast columns; a value that does not fit becomes NULL or, if ``strict``, an error.
+
+    With ``strict``, a value fits if casting it back gives the same value.
+    """
     out = df.select(*keep) if keep else df
     if drop:
         out = out.drop(*drop)
     if casts:
-        out = out.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
+        cast = {c: F.col(c).try_cast(t) for c, t in casts.items()}
+        if strict:
+            types = dict(out.dtypes)
+            cast = {c: F.when(F.col(c).isNull() | F.coalesce(v.try_cast(types[c]) == F.col(c), F.lit(False)), v).otherwise(
+                F.raise_error(F.concat(F.lit(f"{c} does not fit {casts[c]}: "), F.col(c).cast("string")))) for c, v in cast.items()}
+        out = out.withColumns(cast)
     return out
 
 

@@ -32,23 +32,39 @@ def route_points(stops: DataFrame) -> DataFrame:
             .select("route_id", "stop", "_p.line_no", "_p.x", "_p.y"))
 
 
-def read_points(spark, path: str) -> DataFrame:
-    """Stop files as (route, line_no, stop, x, y), one route per file.
+def read_stop_files(spark, path: str) -> DataFrame:
+    """One row per stop file: its columns from partition folders, ``file``, ``stops`` and ``reason``.
 
-    Each file holds a count line, then that many ``name;x;y`` lines with
-    integer coordinates; later lines are ignored. The file path names the
-    route. Files are read whole, one task per file, in parallel across files.
+    A file holds a count line, then that many ``name;x;y`` lines with integer
+    coordinates; later lines are ignored. ``reason`` says why a broken file
+    cannot be used (count, lines, fields or coordinates) and is NULL for whole
+    files. Files are read whole, in parallel across files.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("route"), F.split(F.col("value"), r"\r?\n").alias("_lines"))
-    declared = F.trim(F.get(F.col("_lines"), 0)).try_cast("int")
-    body = F.slice("_lines", 2, F.greatest(declared, F.lit(0)))
-    rows = files.select("route", F.posexplode(body).alias("_pos", "_line"))
-    parts = F.split(F.trim("_line"), ";")
-    return rows.select("route", (F.col("_pos") + 1).cast("int").alias("line_no"),
-                       F.get(parts, 0).alias("stop"),
-                       F.get(parts, 1).try_cast("int").alias("x"),
-                       F.get(parts, 2).try_cast("int").alias("y"))
+    integer = r"^[+-]?[0-9]+\z"
+    files = spark.read.text(path, wholetext=True)
+    keys = [c for c in files.columns if c != "value"]
+    lines = files.select(*keys, F.input_file_name().alias("file"), F.split("value", "\n").alias("_lines"))
+    first = F.get("_lines", 0)
+    counted = lines.withColumn("_n", F.when(first.rlike(integer), first.try_cast("int")))
+    body = F.slice("_lines", 2, F.greatest(F.col("_n"), F.lit(0)))
+    fields = counted.withColumn("_fields", F.transform(body, lambda line: F.split(line, ";")))
+
+    def number(text: F.Column) -> F.Column:
+        return F.when(text.rlike(integer), text.try_cast("int"))
+
+    stops = F.transform("_fields", lambda p, i: F.struct(
+        (i + 1).cast("int").alias("line_no"), F.get(p, 0).alias("stop"),
+        number(F.get(p, 1)).alias("x"), number(F.get(p, 2)).alias("y")))
+    reason = (F.when(F.col("_n").isNull() | (F.col("_n") < 0), "count")
+              .when(F.size("_fields") < F.col("_n"), "lines")
+              .when(F.exists("_fields", lambda p: F.size(p) != 3), "fields")
+              .when(F.exists("stops", lambda s: s["x"].isNull() | s["y"].isNull()), "coordinates"))
+    return fields.withColumn("stops", stops).withColumn("reason", reason).select(*keys, "file", "stops", "reason")
+
+
+def file_stops(files: DataFrame) -> DataFrame:
+    """One row per line of every whole stop file: line_no, stop, x and y beside the file's columns."""
+    return files.where("reason IS NULL").select("*", F.inline("stops")).drop("stops", "reason")
 
 
 def locate_stops(tours: DataFrame, points: DataFrame, group: str = "route_id") -> DataFrame:

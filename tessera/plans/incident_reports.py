@@ -233,6 +233,12 @@ def incident_case_reexports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.export_versions(read_incidents(spark, table_path(sf_dir, "incidents")))
 
 
+def incident_near_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Earlier incidents of the same type within a quarter mile and four weeks, per incident."""
+    use_utc(spark)
+    return ops.near_repeats(read_incidents(spark, table_path(sf_dir, "incidents")))
+
+
 def incident_distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole-row distinct export."""
     return distinct_rows(read_incidents(spark, table_path(sf_dir, "incidents")))
@@ -361,3 +367,15 @@ SELECT id, count(*) AS versions,
        count(DISTINCT arrest) > 1 AS flag_changed
 FROM d GROUP BY id HAVING count(*) > 1
 """
+
+NEAR_REPEATS_SQL = """
+WITH u AS (SELECT DISTINCT id, primary_type, x_coordinate AS x, y_coordinate AS y,
+                  try_strptime(date, '%m/%d/%Y %I:%M:%S %p') AS t
+           FROM incidents WHERE x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL
+             AND try_strptime(date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL),
+p AS (SELECT a.id, b.id AS other FROM u a JOIN u b ON a.primary_type = b.primary_type AND a.id <> b.id
+      AND b.t < a.t AND b.t >= a.t - INTERVAL 28 DAY
+      AND (a.x - b.x)::BIGINT * (a.x - b.x) + (a.y - b.y)::BIGINT * (a.y - b.y) <= 1320 * 1320)
+SELECT id, count(DISTINCT other) AS earlier_incidents
+FROM (SELECT id, other FROM p UNION ALL SELECT id, NULL FROM u) GROUP BY id
+"""

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cleaning as ops
-from tessera.session import run_dir, stage
+from tessera.session import run_dir, stage, use_utc
 from tessera.sources.files import read_json_documents, write_csv
 from tessera.sources.schemas import PRODUCT_PAGE_SCHEMA, table_path
+from tessera.sources.versioned import VersionedTable
 
 def read_product_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages from Parquet (by extension) or from whole-file JSON documents, gzipped or not."""
@@ -72,6 +73,22 @@ def product_feed_from_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_product_feed(spark, table_path(sf_dir, "product_pages"), run_dir(spark, "product-feed"))
 
 
+def update_catalog(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+    """Merge pages into the catalogue stored under ``root``; return the whole catalogue."""
+    table = VersionedTable(spark, root, ops.CATALOG_SCHEMA)
+    table.create_if_absent()
+    latest = table.latest()
+    table.commit(latest + 1, ops.merge_catalog(table.read(latest), ops.catalog_listings(pages)))
+    return table.read().drop("bundle_pos", "product_pos")
+
+
+def product_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Newest listing per barcode over all pages, merged into a stored catalogue."""
+    use_utc(spark)
+    pages = read_product_pages(spark, table_path(sf_dir, "product_pages"))
+    return update_catalog(spark, pages, run_dir(spark, "product-catalog"))
+
+
 # --- the same results as DuckDB SQL, over a view named ``product_pages`` -------------------------
 
 NORMALIZED_BUNDLES_SQL = """
@@ -120,3 +137,16 @@ SELECT page_id, bundle_pos, CAST(j - 1 AS INTEGER) AS product_pos, name AS produ
         {_FLAT.format(x="p.AdditionalAttributes.piessubcategorynamesjson")}] AS breadcrumb
 FROM e
 """
+
+CATALOG_SQL = f"""
+WITH b AS (SELECT page_id, requested_at, unnest(bundles) AS b, generate_subscripts(bundles, 1) AS i FROM product_pages),
+p AS (SELECT page_id, timezone('UTC', requested_at) AS seen, i, unnest(coalesce(b.Products, b.Product)) AS p,
+             generate_subscripts(coalesce(b.Products, b.Product), 1) AS j FROM b)
+SELECT p.Barcode AS barcode, p.Name AS name, p.Price AS price, p.IsInStock AS is_in_stock,
+       ['Home', {_FLAT.format(x="p.AdditionalAttributes.piesdepartmentnamesjson")},
+        {_FLAT.format(x="p.AdditionalAttributes.piescategorynamesjson")},
+        {_FLAT.format(x="p.AdditionalAttributes.piessubcategorynamesjson")}] AS breadcrumb,
+       page_id, min(seen) OVER (PARTITION BY p.Barcode) AS first_seen, max(seen) OVER (PARTITION BY p.Barcode) AS last_seen
+FROM p WHERE p.Barcode IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY p.Barcode ORDER BY seen DESC, page_id DESC, i DESC, j DESC) = 1
+"""

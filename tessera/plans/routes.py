@@ -1,10 +1,13 @@
-"""Route jobs over stop lists: points, tour lengths, and the best tour found per route."""
+"""Route jobs over stop lists: loading stop files, points, tour lengths, and the shortest tour found per route."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import routes as ops
+from tessera.session import stage
+from tessera.sources.files import write_parquet
 from tessera.sources.schemas import ROUTE_STOP_SCHEMA, table_path
 
 
@@ -32,6 +35,43 @@ def route_optimize(spark: SparkSession, sf_dir: str, target: float | None = None
     return best.select("route_id", "tour", "length")
 
 
+def load_stop_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Points of all whole stop files under ``source/route_id=<id>/``.
+
+    Broken files are listed with their reason under ``out_dir/rejects``.
+    """
+    files = stage(ops.read_stop_files(spark, source), "stop-files")
+    write_parquet(files.where("reason IS NOT NULL").select("route_id", "file", "reason"), f"{out_dir}/rejects")
+    stops = ops.file_stops(files).withColumn("route_id", F.col("route_id").cast("bigint"))
+    return ops.route_points(stops)
+
+
+def shorter_tours(points: DataFrame, found: DataFrame) -> DataFrame:
+    """Per route, the found tour if it beats the listed order, else the listed order.
+
+    ``found`` holds (route_id, tour). Its lengths are measured anew from the
+    points; a stop that the route lacks is an error. A tour must be shorter by more
+    than a billionth of the listed length, so that rounding never counts as a saving.
+    """
+    stops = found.select("route_id", F.posexplode("tour").alias("line_no", "stop"))
+    measured = ops.route_lengths(ops.locate_stops(stops, points)).select(
+        "route_id", F.col("length").alias("_found_length"))
+    listed = points.groupBy("route_id").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "stop")))["stop"].alias("_listed"))
+    rows = (ops.route_lengths(points).withColumnRenamed("length", "listed_length")
+            .join(listed, "route_id").join(found.select("route_id", "tour"), "route_id").join(measured, "route_id"))
+    better = F.col("listed_length") - F.col("_found_length") > F.col("listed_length") * 1e-9
+    return (rows.withColumn("tour_length", F.when(better, F.col("_found_length")).otherwise(F.col("listed_length")))
+            .select("route_id", "n_stops", "listed_length", F.when(better, F.col("tour")).otherwise(F.col("_listed")).alias("tour"),
+                    "tour_length", (F.col("listed_length") - F.col("tour_length")).alias("saving")))
+
+
+def route_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recommended tour per route and what it saves against the listed order."""
+    points = stage(_points(spark, sf_dir), "route-points")
+    return shorter_tours(points, stage(ops.best_routes(ops.optimize_routes(points)), "route-tours"))
+
+
 # --- the same results as DuckDB SQL, over a view named ``route_stops`` -----------------------------
 
 ROUTE_POINTS_SQL = """

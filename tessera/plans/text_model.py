@@ -61,6 +61,7 @@ def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
     params = {"dim": dim, "hidden": hidden, "max_iter": max_iter, "seed": seed,
               "min_count": MIN_COUNT, "train_ratio": TRAIN_RATIO}
     folder = ml.save_bundle(spark, model, root, params, labels, history)
+    write_parquet(rows.where("split = 'test'").select("post_id", "title", "label"), f"{folder}/held_out")
     train.unpersist()
     summary = spark.createDataFrame(
         [(len(labels), n.get("train", 0), n.get("test", 0), acc)],
@@ -79,6 +80,29 @@ def score_titles(model: PipelineModel, labels: list[str], titles: DataFrame,
     return ml.top_k_labels(model.transform(titles), labels, k).select("post_id", "tags")
 
 
+def evaluate_tags(spark: SparkSession, bundle: str, k: int = TOP_K) -> DataFrame:
+    """Per label, how often a saved model finds it on the rows held out from its training.
+
+    n_test rows carry the label, n_predicted have it as first tag, hits are both, and
+    hits_top5 carry it and have it among their ``k`` tags. Repeated rows count.
+    """
+    model, labels, _ = ml.load_bundle(spark, bundle)
+    tagged = ml.top_k_labels(model.transform(spark.read.parquet(f"{bundle}/held_out")), labels, k)
+
+    def count(label, test, predicted, hit, among) -> F.Column:
+        names = ["n_test", "n_predicted", "hits", "hits_top5"]
+        flags = [F.lit(x).cast("bigint") for x in (test, predicted)] + [F.coalesce(x, F.lit(False)).cast("bigint") for x in (hit, among)]
+        return F.struct(label.alias("label"), *[f.alias(n) for f, n in zip(flags, names)])
+
+    first, no = F.get("tags", 0), F.lit(False)
+    rows = tagged.select(F.inline(F.array(
+        count(F.col("label"), 1, 0, first == F.col("label"), F.array_contains("tags", F.col("label"))),
+        count(first, 0, 1, no, no))))
+    every = spark.createDataFrame([(label, 0, 0, 0, 0) for label in labels], rows.schema)
+    sums = rows.union(every).groupBy("label").agg(*[F.sum(c).alias(c) for c in rows.columns[1:]])
+    return sums.withColumns({"precision": F.try_divide("hits", "n_predicted"), "recall": F.try_divide("hits", "n_test")})
+
+
 def _posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_tagged_posts(spark, table_path(sf_dir, "tagged_posts"))
 
@@ -101,6 +125,11 @@ def text_tag_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_titles(model, labels, distinct_titles(_posts(spark, sf_dir)))
 
 
+def text_tag_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train, reload the saved bundle, and report precision and recall per tag on held-out posts."""
+    return evaluate_tags(spark, trained_bundle(spark, sf_dir))
+
+
 def title_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One fixed-width vector per post title (hashed lower-cased words unless an encoder is given)."""
     titles = _posts(spark, sf_dir).select("post_id", "title").dropDuplicates(["post_id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import preview
+from tessera.operators.relational import preview, project, require_columns
 from tessera.session import run_dir, use_utc
 from tessera.sources.files import read_any, write_parquet
 from tessera.sources.jdbc import append_jdbc
@@ -59,6 +59,23 @@ def zone_daily_summary(trips: DataFrame) -> DataFrame:
                  F.count_if(F.col("dropoff_at") < F.col("pickup_at")).alias("reversed_times")))
 
 
+def load_months(spark: SparkSession, files: dict[str, str], folder: str) -> DataFrame:
+    """Load monthly trip files into a table with one folder per month; returns the table.
+
+    ``files`` maps each month (yyyy-MM) to its Parquet file. Columns are found by name
+    and cast to the declared types; others are dropped. A missing column is an
+    error, found before anything is written, and so is a value that does not fit its
+    type. Only the given months are replaced.
+    """
+    types = dict(field.split(" ") for field in TRIP_SCHEMA.split(", "))
+    months = {month: project(require_columns(spark.read.parquet(path), list(types)), list(types), casts=types, strict=True)
+              for month, path in files.items()}
+    for month, trips in months.items():
+        write_parquet(trips, f"{folder}/month={month}")
+    return (spark.read.schema(f"{TRIP_SCHEMA}, month STRING").option("basePath", folder).parquet(folder)
+            .select("month", *types))
+
+
 def trip_zone_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips, passengers, miles and money per pickup zone and day."""
     use_utc(spark)

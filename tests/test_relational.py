@@ -67,8 +67,8 @@ def test_calendar_parts(spark):
 def test_read_points_files(spark, tmp_path):
     (tmp_path / "r1.txt").write_text("3\na;0;0\nb;3;0\nc;3;4\nignored;9;9\n")
     (tmp_path / "r2.txt").write_text("1\nz;5;5\n")
-    pts = routes.read_points(spark, str(tmp_path))
-    got = sorted((r.route.rsplit("/", 1)[-1], r.line_no, r.stop, r.x, r.y) for r in pts.collect())
+    pts = routes.file_stops(routes.read_stop_files(spark, str(tmp_path)))
+    got = sorted((r.file.rsplit("/", 1)[-1], r.line_no, r.stop, r.x, r.y) for r in pts.collect())
     assert got == [("r1.txt", 1, "a", 0, 0), ("r1.txt", 2, "b", 3, 0), ("r1.txt", 3, "c", 3, 4),
                    ("r2.txt", 1, "z", 5, 5)]
 
