@@ -8,14 +8,16 @@ the samples that await a label.
 from __future__ import annotations
 
 import json
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import models as ml
-from tessera.operators.splits import split_rows
-from tessera.session import run_dir
+from tessera.operators.splits import positions, split_rows
+from tessera.session import run_dir, stage
 from tessera.sources.schemas import FLOWER_SCHEMA, table_path
 from tessera.sources.tables import write_text
 
@@ -23,6 +25,8 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 TEST_SIZE = 0.2
 SEED = 0
 N_TREES = 100
+FOREST_SIZES = [10, 50, 100]
+CRITERIA = ["gini", "entropy"]
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
@@ -74,6 +78,43 @@ def predict_unlabelled(spark: SparkSession, samples: DataFrame, model_dir: str)
     return scored.select("sample_id", F.col("predicted_label").alias("species"))
 
 
+def search_parameters(spark: SparkSession, samples: DataFrame, model_dir: str, folds: int = 5,
+                      seed: int = SEED, parallelism: int = 4) -> DataFrame:
+    """Compare forests by cross-validation, then train and save the best on all samples.
+
+    One row per number of trees and criterion. All use the same seeded folds, whose
+    sizes differ by at most one, and each sample is scored by a forest that did not
+    see it. Equal accuracies favour fewer trees, then ``gini``. ``parallelism`` fits run at once.
+    """
+    whole = samples.where(F.col("species").isNotNull() & _complete(samples)).dropDuplicates(["sample_id"])
+    placed = positions(whole.withColumn("_all", F.lit(1)), ["_all"], "sample_id", seed)
+    rows = stage(placed.withColumn("fold", F.col("_pos") % folds).drop("_all", "_pos"), "flower-folds")
+
+    def score(task: tuple[int, str, int]) -> tuple[int, int]:
+        trees, criterion, fold = task
+        model = ml.train_forest(rows.where(F.col("fold") != fold), MEASUREMENTS, "species", trees, criterion, seed=seed)
+        return tuple(ml.predict_labels(model, rows.where(F.col("fold") == fold)).agg(
+            F.count(F.lit(1)), F.count_if(F.col("species") == F.col("predicted_label"))).first())
+
+    sets = [(trees, criterion) for trees in FOREST_SIZES for criterion in CRITERIA]
+    tasks = [(*s, fold) for s in sets for fold in range(folds)]
+    with ThreadPool(parallelism) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(score), tasks)
+    totals = {s: [sum(n) for n in zip(*(c for t, c in zip(tasks, scores) if t[:2] == s))] for s in sets}
+    best = max(sets, key=lambda s: totals[s][1])  # the first of equals
+    model = ml.train_forest(rows, MEASUREMENTS, "species", *best, seed=seed)
+    model.write().overwrite().save(model_dir)
+    write_text(spark, f"{model_dir}/params.json", json.dumps(
+        {"n_trees": best[0], "impurity": best[1], "features": MEASUREMENTS, "seed": seed}))
+    return spark.createDataFrame([(*s, n, hits / n, s == best) for s, (n, hits) in totals.items()],
+                                 "n_estimators INT, criterion STRING, n_scored BIGINT, accuracy DOUBLE, best BOOLEAN")
+
+
+def flower_parameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cross-validated accuracy per parameter set; the best forest is trained on all samples and saved."""
+    return search_parameters(spark, _samples(spark, sf_dir), run_dir(spark, "flower-search"))
+
+
 def flower_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements as z-scores fitted on all rows."""
     return ml.standardize(_samples(spark, sf_dir), MEASUREMENTS).select(
