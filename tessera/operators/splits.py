@@ -40,8 +40,8 @@ def _bucketed(df: DataFrame, key: str, seed: int | str, bits: int) -> DataFrame:
 
 
 def positions(df: DataFrame, group: list[str], key: str, seed: int | str = 0,
-              bits: int = 10) -> DataFrame:
-    """Adds ``_pos``: each row's 0-based position within its group in seeded order.
+              bits: int = 14) -> DataFrame:
+    """Adds ``_pos``, each row's 0-based position within its group in seeded order, and ``_size``, the group's rows.
 
     The window runs per (group, bucket), so a hot group is numbered by
     ``2 ** bits`` tasks; the bucket offsets come from a small count table.
@@ -49,7 +49,8 @@ def positions(df: DataFrame, group: list[str], key: str, seed: int | str = 0,
     b = _bucketed(df, key, seed, bits)
     counts = b.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_cum = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w_cum), F.lit(0))).drop("_n")
+    offsets = counts.withColumns({"_start": F.coalesce(F.sum("_n").over(w_cum), F.lit(0)),
+                                  "_size": F.sum("_n").over(Window.partitionBy(*group))}).drop("_n")
     w_row = Window.partitionBy(*group, "_b").orderBy("_h")
     numbered = b.join(offsets, [*group, "_b"]).withColumn(
         "_pos", F.col("_start") + F.row_number().over(w_row) - 1)
@@ -57,7 +58,7 @@ def positions(df: DataFrame, group: list[str], key: str, seed: int | str = 0,
 
 
 def below_cut(df: DataFrame, group: list[str], key: str, cuts: DataFrame,
-              seed: int | str = 0, bits: int = 10, flag: str = "_below") -> DataFrame:
+              seed: int | str = 0, bits: int = 14, flag: str = "_below") -> DataFrame:
     """Adds boolean ``flag``: is the row among the first ``_cut`` rows of its group in seeded order?
 
     ``cuts`` holds one row per group with an integer column ``_cut``. Only the
@@ -83,7 +84,7 @@ def below_cut(df: DataFrame, group: list[str], key: str, cuts: DataFrame,
 
 
 def split_rows(df: DataFrame, key: str, test_size: float = 0.2, seed: int | str = 0,
-               bits: int = 10) -> DataFrame:
+               bits: int = 14) -> DataFrame:
     """Adds ``split``: exactly ceil(n x test_size) rows are ``test``, chosen by the seed."""
     n = df.count()
     n_test = math.ceil(Decimal(n) * Decimal(str(test_size)))
@@ -118,7 +119,7 @@ def stratified_quotas(df: DataFrame, label: str, train_ratio: float = 0.8) -> Da
 
 
 def split_stratified(df: DataFrame, key: str, label: str, train_ratio: float = 0.8,
-                     seed: int | str = 0, bits: int = 10) -> DataFrame:
+                     seed: int | str = 0, bits: int = 14) -> DataFrame:
     """Adds ``split``: exactly floor(n x ratio) ``train`` rows, keeping label proportions."""
     cuts = stratified_quotas(df, label, train_ratio).select(label, "_cut")
     flagged = below_cut(df, [label], key, cuts, seed, bits, "_train")
@@ -126,15 +127,13 @@ def split_stratified(df: DataFrame, key: str, label: str, train_ratio: float = 0
 
 
 def assign_batches(df: DataFrame, group: str, key: str, batch_size: int, seed: int | str = 0,
-                   bits: int = 10) -> DataFrame:
+                   bits: int = 14) -> DataFrame:
     """Adds ``batch``: consecutive batches of ``batch_size`` within each group in seeded order.
 
     Only whole batches are kept; the remainder of each group is dropped, as a
     fixed-shape batch export needs.
     """
     numbered = positions(df, [group], key, seed, bits)
-    sizes = df.groupBy(group).agg((F.floor(F.count(F.lit(1)) / batch_size) * batch_size).alias("_whole"))
-    return (numbered.join(sizes, group)
-            .where(F.col("_pos") < F.col("_whole"))
+    return (numbered.where(F.col("_pos") < F.floor(F.col("_size") / batch_size) * batch_size)
             .withColumn("batch", F.floor(F.col("_pos") / batch_size).cast("int"))
-            .drop("_pos", "_whole"))
+            .drop("_pos", "_size"))

@@ -88,7 +88,7 @@ def search_parameters(spark: SparkSession, samples: DataFrame, model_dir: str, f
     """
     whole = samples.where(F.col("species").isNotNull() & _complete(samples)).dropDuplicates(["sample_id"])
     placed = positions(whole.withColumn("_all", F.lit(1)), ["_all"], "sample_id", seed)
-    rows = stage(placed.withColumn("fold", F.col("_pos") % folds).drop("_all", "_pos"), "flower-folds")
+    rows = stage(placed.withColumn("fold", F.col("_pos") % folds).drop("_all", "_pos", "_size"), "flower-folds")
 
     def score(task: tuple[int, str, int]) -> tuple[int, int]:
         trees, criterion, fold = task
