@@ -20,7 +20,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop texts without letters and those mostly in scripts of no known language."""
     model = language_id.train(docs)
     found = docs.select(F.struct("*").alias("doc"), language_id.identify(F.col("text"), model).alias("found"))
-    return found.where("found.lang <> 'und' AND found.score >= 0.5").select("doc.*")
+    return found.where("found.lang <> 'und' AND found.known >= 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ SCRIPTS = {
 BITS = 17
 #: Code points handled at once; a longer text is handled alone.
 CHUNK = 4_000_000
-RESULT = "lang STRING, score DOUBLE, spans ARRAY<STRUCT<lang: STRING, first_word: INT, words: INT>>"
+RESULT = "lang STRING, score DOUBLE, known DOUBLE, spans ARRAY<STRUCT<lang: STRING, first_word: INT, words: INT>>"
 
 
 @lru_cache(1)
@@ -75,10 +75,10 @@ class LanguageModel:
     weights: np.ndarray
     writes: np.ndarray
 
-    def label(self, texts: list[str], penalty: float) -> list[tuple[str, float, list[tuple[str, int, int]]]]:
+    def label(self, texts: list[str], penalty: float) -> list[tuple[str, float, float, list[tuple[str, int, int]]]]:
         slot, script, first, counts = letters(texts)
         if not len(first) or not self.languages:
-            return [("und", 0.0, [])] * len(texts)
+            return [("und", 0.0, 0.0, [])] * len(texts)
         scores = np.add.reduceat(self.weights[slot], first, axis=0)
         size = np.diff(first, append=len(slot))
         allowed = self.writes[script[first]]
@@ -91,12 +91,12 @@ class LanguageModel:
 
     def _summary(self, path: np.ndarray, size: np.ndarray, known: np.ndarray):
         if not len(path):
-            return "und", 0.0, []
+            return "und", 0.0, 0.0, []
         share = np.bincount(path, size * known, len(self.languages)) + (size * ~known).sum() / len(self.languages)
         best = int(share.argmax())
         starts = np.flatnonzero(np.diff(path, prepend=-1))
         spans = zip(starts.tolist(), np.diff(starts, append=len(path)).tolist())
-        return (self.languages[best], float(min(1.0, share[best] / size.sum())),
+        return (self.languages[best], float(min(1.0, share[best] / size.sum())), float((size * known).sum() / size.sum()),
                 [(self.languages[path[s]], s, n) for s, n in spans])
 
 
@@ -174,13 +174,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 def identify(text: Column, model: LanguageModel, penalty: float = 15.0) -> Column:
     """Struct of a text's main language, its share of the letters, and the spans by word.
 
+    ``known`` is the share of letters in scripts that some known language uses.
     A NULL text, or one without letters, is ``und`` with score 0. Letters of
     scripts that no known language uses count in equal parts for all languages.
     """
     @F.pandas_udf(RESULT)
     def label(series: pd.Series) -> pd.DataFrame:
         found = [x for part in chunks(series.fillna("").tolist(), CHUNK) for x in model.label(part, penalty)]
-        return pd.DataFrame({"lang": [x[0] for x in found], "score": [x[1] for x in found],
-                             "spans": [[{"lang": a, "first_word": s, "words": n} for a, s, n in x[2]]
-                                       for x in found]}, columns=["lang", "score", "spans"])
+        return pd.DataFrame({"lang": [x[0] for x in found], "score": [x[1] for x in found], "known": [x[2] for x in found],
+                             "spans": [[{"lang": a, "first_word": s, "words": n} for a, s, n in x[3]]
+                                       for x in found]}, columns=["lang", "score", "known", "spans"])
     return label(text)

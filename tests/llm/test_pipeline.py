@@ -42,3 +42,17 @@ def test_stages_keep_clean_documents(spark, kept):
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     back = {r.doc_id: r.t for r in tokens.select("doc_id", piece_codec.decode(F.col("ids"), model).alias("t")).collect()}
     assert back == {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_language_stage_keeps_texts_of_several_languages(spark):
+    draw = random.Random(8)
+    parts = {"aa": ["ba", "ke", "lo"], "bb": ["mi", "nu", "ra"], "cc": ["zof", "xis", "gep"]}
+
+    def prose(lang: str) -> str:
+        return " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(60))
+
+    texts = [(i, prose(lang), lang) for i, lang in enumerate([*parts] * 20)]
+    texts += [(100, " ".join(map(prose, parts)), "aa"), (101, "ภาษา ไทย " * 30 + "ba", None)]
+    docs = spark.createDataFrame(texts, "doc_id LONG, text STRING, lang STRING")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [*range(60), 100]
