@@ -26,8 +26,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group; of rows that share an id, one."""
     groups = stage(simhash.near_duplicates(docs), "near-duplicate-groups")
+    # Written first, so that Spark knows how small it is and shuffles the texts only if it must.
+    copies = stage(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicate-copies")
     repeated = stage(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    firsts = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    firsts = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return firsts
     return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
