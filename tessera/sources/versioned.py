@@ -13,7 +13,12 @@ number of updates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.sources.tables import list_folders, read_text, write_text
 
 
 class VersionedTable:
@@ -56,10 +61,65 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v:020d}")
 
+    def write(self, version: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/v={version:020d}")
+
     def commit(self, version: int, rows: DataFrame, change: str = "") -> None:
         """Write ``rows`` as ``version``, then its marker, which also names the change."""
         names = self.spark.createDataFrame([], self.schema).columns
-        rows.select(*names).write.mode("overwrite").parquet(f"{self.root}/v={version:020d}")
+        self.write(version, rows.select(*names))
         marker = f"{version:020d}.{change}" if change else f"{version:020d}"
         self._fs.create(self._path(f"{self.root}/_commits/{marker}"), True).close()
 
+
+class BucketedTable(VersionedTable):
+    """A versioned table in hash buckets of its key, for changes that touch few keys.
+
+    A commit takes all rows of the buckets it touches and replaces only those. A small
+    file per version, ``_buckets/<n>``, names the version that holds each bucket.
+    Bucket folders written by this object are removed once they have been out of
+    use for ``keep`` versions; others are left to the table's owner.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 32, keep: int = 10):
+        super().__init__(spark, root, schema)
+        self.key, self.buckets, self.keep = key, buckets, keep
+        self._written: set[str] = set()
+        self._replaced: list[tuple[int, str]] = []
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _places(self, version: int | None) -> dict[str, str]:
+        """Folder of each bucket as of a version, relative to the root."""
+        return {} if version is None else json.loads(read_text(self.spark, f"{self.root}/_buckets/{version:020d}"))
+
+    def read(self, version: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
+        """Rows of a committed version, or only the buckets that hold keys of ``touched_by``."""
+        places = self._places(self.latest() if version is None else version)
+        if touched_by is not None:
+            wanted = {f"bucket={r[0]}" for r in touched_by.select(self.bucket()).distinct().collect()}
+            places = {b: folder for b, folder in places.items() if b in wanted}
+        if not places:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{folder}" for folder in places.values()])
+
+    def write(self, version: int, rows: DataFrame) -> None:
+        name = f"v={version:020d}"
+        (rows.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.root}/{name}"))
+        places = self._places(self.latest())
+        for bucket in (path.rpartition("/")[2] for path in list_folders(self.spark, f"{self.root}/{name}")):
+            if (old := places.get(bucket)) in self._written:
+                self._replaced.append((version, old))
+            places[bucket] = f"{name}/{bucket}"
+            self._written.add(places[bucket])
+        write_text(self.spark, f"{self.root}/_buckets/{version:020d}", json.dumps(places))
+        self._remove_replaced(version, set(places.values()))
+
+    def _remove_replaced(self, version: int, in_use: set[str]) -> None:
+        due = {folder for at, folder in self._replaced if at <= version - self.keep}
+        for folder in due - in_use:
+            self._fs.delete(self._path(f"{self.root}/{folder}"), True)
+        self._replaced = [(at, folder) for at, folder in self._replaced if folder not in due]
+        self._written -= due - in_use
