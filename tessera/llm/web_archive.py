@@ -58,11 +58,14 @@ def record(revisit: Column, captured: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", *fields), F.lit("\r\n\r\n"), block, F.lit("\r\n\r"))
 
 
-def write_archives(resolved: DataFrame, path: str) -> None:
-    """Write resolved pages as gzipped WARC files, one per partition, with fresh headers."""
+def write_archives(resolved: DataFrame, path: str, max_records: int = 10_000) -> None:
+    """Write resolved pages as gzipped WARC files of at most ``max_records``, with fresh headers.
+
+    An archive is read back as one value, so its size must not grow with the partition.
+    """
     captured = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     resolved.select(record(F.col("original").isNotNull(), captured).alias("value")).write.options(
-        compression="gzip", lineSep="\n").text(path)
+        compression="gzip", lineSep="\n", maxRecordsPerFile=max_records).text(path)
 
 
 def parse(archive: bytes) -> Iterator[tuple]:
