@@ -78,10 +78,11 @@ class BucketedTable(VersionedTable):
     A commit takes all rows of the buckets it touches and replaces only those. A small
     file per version, ``_buckets/<n>``, names the version that holds each bucket.
     Bucket folders written by this object are removed once they have been out of
-    use for ``keep`` versions; others are left to the table's owner.
+    use for ``keep`` versions; others are left to the table's owner. The number of
+    buckets must stay the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 32, keep: int = 10):
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 16, keep: int = 10):
         super().__init__(spark, root, schema)
         self.key, self.buckets, self.keep = key, buckets, keep
         self._written: set[str] = set()
