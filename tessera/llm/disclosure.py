@@ -1,8 +1,8 @@
 """Personal data, and the terms that give it away, found and masked in texts.
 
 Mail addresses, IP addresses, card and phone numbers are matched by form. Other
-terms may disclose them too: a name that stands beside the same number in text
-after text says as much as the number. How often terms stand near each value, over
+terms may disclose them too: a name that stands with the same number in text
+after text says as much as the number. How many texts hold a term and a value, over
 the whole corpus, gives the share of the value's information that a term reveals: 1 if
 the term leaves no doubt about the value, 0 if it tells nothing. Terms above
 a threshold are masked wherever they occur.
@@ -23,7 +23,8 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"[\p{L}\p{N}]{4,}+"
+# Words under four letters count if written like names: with a capital, or in a script without case.
+TERM = r"(?<![\p{L}\p{N}])(?:[\p{L}\p{N}]{4,}+|[\p{Lu}\p{Lo}][\p{L}\p{N}]{0,2}+)"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -80,16 +81,15 @@ def labelled(found: dict[str, Column], fields: list[str]) -> Column:
     return F.concat(*map(label, found))
 
 
-def surroundings(docs: DataFrame, reach: int) -> DataFrame:
-    """Each value with the ``reach`` characters on both sides, and how often this wording occurs."""
+def wordings(docs: DataFrame) -> DataFrame:
+    """Each text with personal data: its ``entities`` and the ``terms`` outside them; copies share the ``wording``."""
     spans = labelled(personal_data(F.col("text")), ["start", "end", "value"])
-    return docs.select("text", F.explode(spans).alias("s")).select(
-        F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.concat(
-            # Words cut by the window's edge don't count.
-            F.regexp_replace(F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))"),
-                             r"^[\p{L}\p{N}]+", ""), F.lit(" "),
-            F.regexp_replace(F.expr(f"substring(text, s.end + 1, {reach})"), r"[\p{L}\p{N}]+$", "")).alias("around")).groupBy(
-        "entity", "around").agg(F.count("*").alias("n"))
+    held = stage(docs.select("text", spans.alias("spans")).where(F.size("spans") > 0), "disclosure-values")
+    outside = F.regexp_replace(mask(F.col("text"), F.col("spans")), r"\[(?:EMAIL|IP|CARD|PHONE)\]", " ")
+    return held.select(
+        F.xxhash64("text").alias("wording"), F.array_distinct(F.transform("spans", lambda s: F.concat_ws(
+            ":", s["kind"], s["value"]))).alias("entities"),
+        F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0))).alias("terms"))
 
 
 def terms_in(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -99,12 +99,12 @@ def terms_in(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return present.join(terms, "term")
 
 
-def disclosing_terms(docs: DataFrame, threshold: float = 0.9, min_wordings: int = 3, reach: int = 48) -> DataFrame:
+def disclosing_terms(docs: DataFrame, threshold: float = 0.9, min_wordings: int = 3) -> DataFrame:
     """Terms that reveal at least ``threshold`` of the information in some value.
 
     For a value with probability p in the corpus and p' beside the term, that share is
-    1 - log(p') / log(p). Evidence must come from ``min_wordings`` different surroundings,
-    so copies of one text prove nothing.
+    1 - log(p') / log(p). Evidence must come from ``min_wordings`` different texts,
+    so copies of one text prove nothing. Terms count wherever in the text they stand.
     """
     total = max(docs.count(), 2)
 
@@ -113,15 +113,24 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.9, min_wordings: int
         beside = F.log(F.least(F.col("together") / F.col(of_term), F.lit(1.0)))
         return 1 - beside / F.log(F.least(F.col("of_entity") / total, F.lit(1 - 1 / total)))
 
-    wordings = stage(surroundings(docs, reach), "disclosure-wordings")
-    pairs = wordings.select("entity", "n", F.explode(F.array_distinct(F.regexp_extract_all(
-        "around", F.lit(TERM), F.lit(0)))).alias("term")).groupBy("entity", "term").agg(
-        F.sum("n").alias("together"), F.count("*").alias("wordings"))
-    # A term beside many values reveals none of them; only the others are counted in all texts.
-    beside_any = pairs.groupBy("term").agg(F.sum("together").alias("beside_any"))
-    entities = wordings.groupBy("entity").agg(F.sum("n").alias("of_entity"))
-    likely = stage(pairs.where(F.col("wordings") >= min_wordings).join(entities, "entity").join(beside_any, "term")
-                   .where(share("beside_any") >= threshold), "disclosure-candidates")
+    texts = stage(wordings(docs), "disclosure-wordings")
+    # Only values of several texts can be disclosed; the others need no pairs.
+    entities = stage(texts.select("wording", F.explode("entities").alias("entity")).groupBy("entity", "wording").agg(
+        F.count("*").alias("n")).groupBy("entity").agg(F.sum("n").alias("of_entity"), F.count("*").alias("wordings")).where(
+        F.col("wordings") >= min_wordings).drop("wordings"), "disclosure-entities")
+    # A term of many texts with values reveals none of them; only the others are counted in all texts.
+    beside_any = stage(texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("beside_any")), "disclosure-terms")
+    rarest = entities.agg(F.min("of_entity"), F.max("of_entity")).first()
+    if rarest[0] is None:
+        return beside_any.select("term").limit(0)
+    # The share needs together / beside_any >= p ** (1 - threshold), and together is at most of_entity.
+    most = max(n * (n / total) ** (threshold - 1) for n in rarest)
+    rare = beside_any.where(F.col("beside_any").between(min_wordings, most + 1))
+    pairs = texts.select("wording", "terms", F.explode("entities").alias("entity")).join(entities, "entity").select(
+        "entity", "of_entity", "wording", F.explode("terms").alias("term")).join(rare, "term").groupBy(
+        "entity", "of_entity", "term", "beside_any", "wording").agg(F.count("*").alias("n")).groupBy(
+        "entity", "of_entity", "term", "beside_any").agg(F.sum("n").alias("together"), F.count("*").alias("wordings"))
+    likely = stage(pairs.where((F.col("wordings") >= min_wordings) & (share("beside_any") >= threshold)), "disclosure-candidates")
     in_texts = terms_in(docs, likely.select("term").distinct()).groupBy("term").agg(F.count("*").alias("in_texts"))
     return stage(likely.join(in_texts, "term").withColumn("of_term", F.greatest("beside_any", "in_texts")).where(
         share("of_term") >= threshold).select("term").distinct(), "disclosing-terms")
