@@ -127,7 +127,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, vec_id: st
     Components become ``floor(scale * x)``; the score is their exact inner product,
     ties go to the smaller id, and a query never finds its own id. Rows with a NULL
     id or vector, or with NULL or non-finite components, take no part; shorter
-    vectors count as padded with zeros. Repeated rows are candidates each for itself.
+    vectors count as padded with zeros. Repeated rows are candidates each for itself,
+    but ask only once.
     """
     ship_package(vectors.sparkSession)
     whole = F.transform(F.col(embedding), lambda x: F.when(
@@ -138,7 +139,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, vec_id: st
     blocks = max(1, -(-n // block_rows))
     rows = rows.withColumn("vector", F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width or 1)), 1, width or 1))
     candidates = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "vec_id", "vector")
-    queries = rows.where("is_query").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+    queries = rows.where("is_query").dropDuplicates(["vec_id", "vector"]).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
                                             F.lit(True).alias("asks"), "vec_id", "vector")
     found = candidates.union(queries).repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInPandas(
         lambda batches: search(batches, k), "query_id LONG, vec_id LONG, score LONG")
