@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (disclosure, language_id, licenses, mixture, piece_codec, quality_ranking, quality_rules,
-                         simhash, vector_search, web_archive)
+from tessera.llm import (disclosure, language_id, licenses, line_dedup, mixture, phrases, piece_codec, quality_ranking,
+                         quality_rules, simhash, vector_search, web_archive, whitening)
 from tessera.session import run_dir, stage
 
 
@@ -95,3 +95,20 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_dir(spark, "page-archives")
     web_archive.write_archives(web_archive.resolve(table(spark, sf_dir, "pages")), path)
     return web_archive.join_revisits(web_archive.read_archives(spark, path))
+
+
+def cohesive_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 most cohesive frequent phrases of each language."""
+    return phrases.frequent_phrases(table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document, lines lost to earlier documents, and a digest of the rest."""
+    found = line_dedup.drop_repeated_lines(table(spark, sf_dir, "documents"))
+    return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every vector; a deviation beyond 64 bits is NULL."""
+    found = whitening.whiten(table(spark, sf_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
