@@ -4,7 +4,8 @@ A normalised text starts as single characters. Every adjacent pair that forms a
 of the vocabulary stands on an agenda, ordered by score and then by place; the
 best pair is merged and its new neighbours join the agenda, until none is left.
 No piece of common vocabularies continues over the start of a word, so texts are
-encoded word by word and each worker remembers the words it has met.
+encoded word by word and each worker remembers the words it has met. New words of equal
+length are merged together, one pair of each at a time, in numpy arrays.
 
 Each new word is checked against the sentencepiece library, a batch at a time. Were
 they ever to differ, the library's ids are used and the text's ``corrected`` counts
@@ -14,8 +15,8 @@ the words concerned.
 from __future__ import annotations
 
 import heapq
-import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,35 +26,31 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import chunks
-
 SPACE = "▁"
-#: Words each worker remembers, in two generations.
-REMEMBERED = 150_000
-#: Symbols of a word up to which scanning a list beats a heap.
+#: Words each worker remembers before it starts anew.
+REMEMBERED = 400_000
+#: Symbols of a word up to which it is merged together with others.
 SHORT = 48
-#: Characters encoded at once.
-CHUNK = 500_000
+#: Bytes of text encoded at once.
+CHUNK = 2_000_000
 
 
 class Words(dict):
-    """Ids by word; unknown words are looked up in the older generation or encoded."""
+    """A number for every word, in order of appearance; ``new`` lists those not encoded yet."""
 
-    def __init__(self, encode, older: dict):
+    def __init__(self):
         super().__init__()
-        self.encode, self.older, self.new = encode, older, []
+        self.new: list[str] = []
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if (ids := self.older.get(word)) is None:
-            ids = self.encode(word)
-            self.new.append(word)
-        self[word] = ids
-        return ids
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class PieceCodec:
     def __init__(self, model: bytes):
-        self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = sp = library(model)
         ids = range(sp.get_piece_size())
         reserved = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i)}
         self.ids = {sp.id_to_piece(i): i for i in ids if i not in reserved}
@@ -62,36 +59,97 @@ class PieceCodec:
         self.unknown = sp.unk_id()
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) or sp.normalize("a") != f"{SPACE}a":
             raise ValueError("the vocabulary has pieces that continue over the start of a word")
-        self.words = Words(self.encode_word, {})
+        # Symbols are piece ids; characters that are no piece are negative, or unknown if longer pieces hold them.
+        self.characters = -np.arange(1, 0x110001, dtype=np.int32)
+        self.characters[[ord(c) for c in set(chain.from_iterable(self.ids)) - self.ids.keys()]] = self.unknown
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        # Each pair of pieces that forms a piece, by its code. The last place, -1, stands for no piece.
+        pairs = sorted((self.ids[p[:k]] << 32 | self.ids[p[k:]], i) for p, i in self.ids.items()
+                       for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
+        self.codes, self.merged = np.array([*pairs, (2 ** 63 - 1, -1)], np.int64).T.copy()
+        self.rank = np.full(len(ids) + 1, np.inf)
+        self.rank[list(self.ids.values())] = [self.order[p] for p in self.ids]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.found = Words(), np.empty(0, np.int32)
+        self.starts, self.wrong = np.zeros(1, np.int64), np.empty(0, bool)
+
+    def piece_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair forms, or -1."""
+        code = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.codes, code)
+        return np.where(self.codes[at] == code, self.merged[at], -1)
+
+    def merge_together(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Final pieces of words given as one run of symbols, as word numbers with a row of pieces each.
+
+        From the longest words to the shortest, every word merges its best pair and joins those that are
+        one symbol shorter; words without a pair are done.
+        """
+        starts = np.cumsum(lengths) - lengths
+        shorter = None
+        for length in range(lengths.max(initial=0), 0, -1):
+            word = np.flatnonzero(lengths == length)
+            rows = symbols[starts[word, None] + np.arange(length)]
+            pairs = self.piece_of(rows[:, :-1], rows[:, 1:])
+            if shorter:
+                word, rows, pairs = (np.concatenate(both) for both in zip((word, rows, pairs), shorter))
+            if length == 1:
+                yield word, rows
+                return
+            best = self.rank[pairs].argmin(1)
+            piece = pairs[np.arange(len(word)), best]
+            if (done := piece < 0).any():
+                yield word[done], rows[done]
+                word, rows, pairs, best, piece = (x[~done] for x in (word, rows, pairs, best, piece))
+            each, columns = np.arange(len(word)), np.arange(length - 1)
+            rows = np.take_along_axis(rows, columns + (columns > best[:, None]), 1)
+            rows[each, best] = piece
+            pairs = np.take_along_axis(pairs, columns[:-1] + (columns[:-1] >= best[:, None]), 1)
+            for side, inside in ((best - 1, best > 0), (best, best < length - 2)):
+                at, k = each[inside], side[inside]
+                pairs[at, k] = self.piece_of(rows[at, k], rows[at, k + 1])
+            shorter = word, rows, pairs
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of normalised words, given without the space before each, in one run, and their number per word."""
+        text = "".join([SPACE + w for w in words])
+        symbols = self.characters[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        partial = np.add.reduceat(symbols == self.unknown, np.cumsum(lengths) - lengths) > 0
+        alone = {i: self.encode_word(words[i]) for i in np.flatnonzero(partial | (lengths > SHORT)).tolist()}
+        plain = np.delete(np.arange(len(words)), list(alone))
+        keep = np.repeat(np.isin(np.arange(len(words)), plain), lengths)
+        parts = list(self.merge_together(symbols[keep], lengths[plain]))
+        sizes = np.empty(len(words), np.int64)
+        for word, rows in parts:
+            sizes[plain[word]] = rows.shape[1]
+            foreign = (rows < 0).any(1)
+            for i, row in zip(plain[word[foreign]].tolist(), rows[foreign].tolist()):
+                alone[i] = [p for x in row for p in ([x] if x >= 0 else self.spelled(chr(-x - 1)))]
+        for i, ids in alone.items():
+            sizes[i] = len(ids)
+        starts, out = np.cumsum(sizes) - sizes, np.empty(sizes.sum(), np.int32)
+        for word, rows in parts:
+            out[starts[plain[word], None] + np.arange(rows.shape[1])] = rows
+        for i, ids in alone.items():
+            out[starts[i] : starts[i] + len(ids)] = ids
+        return out, sizes
+
+    def spelled(self, character: str) -> list[int]:
+        """Ids of a character that is no piece: its bytes, if the vocabulary has them."""
+        return [self.bytes[b] for b in character.encode("utf-8")] if self.bytes else [self.unknown]
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of one normalised word, given without the space before it."""
-        symbols = list(SPACE + word)
-        symbols = self.merge_short(symbols) if len(symbols) <= SHORT else self.merge(symbols)
+        """Ids of one normalised word of any length and with any characters."""
         ids = []
-        for symbol in symbols:
-            if (found := self.ids.get(symbol)) is not None:
-                ids.append(found)
-            elif self.bytes:
-                ids.extend([self.bytes[b] for b in symbol.encode("utf-8")])
-            else:
-                ids.append(self.unknown)
+        for symbol in self.merge(list(SPACE + word)):
+            ids.extend(self.spelled(symbol) if (found := self.ids.get(symbol)) is None else [found])
         return tuple(ids)
 
-    def merge_short(self, symbols: list[str]) -> list[str]:
-        """The agenda as a plain list in order of place, searched for its best score: quickest for few pairs."""
-        order, none = self.order.get, math.inf
-        agenda = [order(a + b, none) for a, b in zip(symbols, symbols[1:])]
-        while agenda and (best := min(agenda)) != none:
-            i = agenda.index(best)
-            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = order(merged + symbols[i + 1], none)
-            if i:
-                agenda[i - 1] = order(symbols[i - 1] + merged, none)
-        return symbols
-
     def merge(self, symbols: list[str]) -> list[str]:
         """The agenda as a heap, for words of any length."""
         order = self.order.get
@@ -115,28 +173,39 @@ class PieceCodec:
                 heapq.heappush(agenda, (score, previous, pair))
         return [s for s in symbols if s]
 
-    def corrections(self) -> set[str]:
-        """Check the words encoded since the last call; those that the library encodes otherwise take its ids."""
-        new, self.words.new, wrong = self.words.new, [], set()
+    def learn(self) -> None:
+        """Encode the new words and check them; those that the library encodes otherwise take its ids."""
+        new, self.words.new = self.words.new, []
+        if not new:
+            return
+        ids, sizes = self.encode_words(new)
         plain = [w.replace(SPACE, " ") for w in new]
-        for word, text, theirs in zip(new, plain, self.library.encode(plain, num_threads=1)):
-            if self.words[word] != tuple(theirs) and self.library.normalize(text) == SPACE + word:
-                self.words[word] = tuple(theirs)
-                wrong.add(word)
-        return wrong
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int]]:
-        """Ids of each text, and how many of its words the library corrected."""
+        theirs = self.library.encode(plain, num_threads=1)
+        wrong = np.zeros(len(new), bool)
+        counts = np.fromiter(map(len, theirs), np.int64, len(new))
+        if (counts != sizes).any() or (np.fromiter(chain.from_iterable(theirs), np.int32, counts.sum()) != ids).any():
+            mine = np.split(ids, np.cumsum(sizes)[:-1])
+            for i, (word, text) in enumerate(zip(new, plain)):
+                if mine[i].tolist() != theirs[i] and self.library.normalize(text) == SPACE + word:
+                    mine[i], sizes[i], wrong[i] = np.array(theirs[i], np.int32), len(theirs[i]), True
+            ids = np.concatenate(mine)
+        self.found = np.concatenate([self.found, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.wrong = np.concatenate([self.wrong, wrong])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts in one run, their number per text, and how many words of each the library corrected."""
         if len(self.words) > REMEMBERED:
-            self.words = Words(self.encode_word, dict(self.words))
+            self.forget()
         split = [split_words(self.library.normalize(t)) for t in texts]
-        ids = [self.join(words) for words in split]
-        if not (wrong := self.corrections()):
-            return ids, [0] * len(texts)
-        return [self.join(words) for words in split], [sum(w in wrong for w in words) for words in split]
-
-    def join(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
+        ends = np.cumsum([0, *map(len, split)])
+        words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
+        self.learn()
+        sizes = self.starts[words + 1] - self.starts[words]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.found[np.repeat(self.starts[words] - upto[:-1], sizes) + np.arange(upto[-1])]
+        corrected = np.concatenate([[0], np.cumsum(self.wrong[words])])
+        return ids, np.diff(upto[ends]), np.diff(corrected[ends])
 
 
 def split_words(text: str) -> list[str]:
@@ -146,6 +215,11 @@ def split_words(text: str) -> list[str]:
     return [w[1:] for w in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text)]
 
 
+@lru_cache(2)
+def library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(2)
 def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
@@ -157,16 +231,21 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def slices(batch: pa.Array) -> Iterator[pa.Array]:
+    """Neighbouring values of about ``CHUNK`` bytes together, so that few exist as Python objects at a time."""
+    sizes = np.diff(np.frombuffer(batch.buffers()[1], np.int32)[batch.offset : batch.offset + len(batch) + 1]) if len(batch) else []
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Struct of ``ids`` and ``corrected`` for whole texts; a NULL or empty text has no ids."""
     @F.arrow_udf("ids ARRAY<INT>, corrected INT")
     def ids_of(batch: pa.Array) -> pa.Array:
-        ids, corrected = [], []
-        for part in chunks([t or "" for t in batch.to_pylist()], CHUNK):
-            for all_, new in zip((ids, corrected), codec(model).encode(part)):
-                all_.extend(new)
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(ends, np.concatenate(ids or [np.empty(0, np.int32)]))
+        parts = [codec(model).encode([t or "" for t in part.to_pylist()]) for part in slices(batch)]
+        ids, sizes, corrected = map(np.concatenate, zip(*parts))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
         return pa.StructArray.from_arrays([lists, pa.array(corrected, pa.int32())], ["ids", "corrected"])
     return ids_of(text)
 
@@ -175,6 +254,5 @@ def decode(ids: Column, model: bytes) -> Column:
     """Text of each list of ids; NULL gives an empty text."""
     @F.arrow_udf("string")
     def text_of(batch: pa.Array) -> pa.Array:
-        library = codec(model).library
-        return pa.array([library.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch], pa.string())
+        return pa.array([library(model).decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch], pa.string())
     return text_of(ids)
