@@ -93,8 +93,8 @@ def wordings(docs: DataFrame) -> DataFrame:
 
 
 def terms_in(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per document and listed term in it."""
-    present = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
+    """One row per document, by its ``key``, and listed term in it."""
+    present = docs.select("key", F.explode(F.array_distinct(F.regexp_extract_all(
         "text", F.lit(TERM), F.lit(0)))).alias("term"))
     return present.join(terms, "term")
 
@@ -126,9 +126,11 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.9, min_wordings: int
     # The share needs together / beside_any >= p ** (1 - threshold), and together is at most of_entity.
     most = max(n * (n / total) ** (threshold - 1) for n in rarest)
     rare = beside_any.where(F.col("beside_any").between(min_wordings, most + 1))
-    pairs = texts.select("wording", "terms", F.explode("entities").alias("entity")).join(entities, "entity").select(
-        "entity", "of_entity", "wording", F.explode("terms").alias("term")).join(rare, "term").groupBy(
-        "entity", "of_entity", "term", "beside_any", "wording").agg(F.count("*").alias("n")).groupBy(
+    # Both sides are filtered before they meet, so that long lists of numbers and names make few pairs.
+    values = texts.select("wording", F.explode("entities").alias("entity")).join(entities, "entity").distinct()
+    names = texts.select("wording", F.explode("terms").alias("term")).join(rare, "term").groupBy(
+        "wording", "term", "beside_any").agg(F.count("*").alias("n"))
+    pairs = values.join(names, "wording").groupBy(
         "entity", "of_entity", "term", "beside_any").agg(F.sum("n").alias("together"), F.count("*").alias("wordings"))
     likely = stage(pairs.where((F.col("wordings") >= min_wordings) & (share("beside_any") >= threshold)), "disclosure-candidates")
     in_texts = terms_in(docs, likely.select("term").distinct()).groupBy("term").agg(F.count("*").alias("in_texts"))
@@ -140,17 +142,19 @@ def find_personal(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     """Each row as struct ``doc``, with its ``text`` (NULL: empty) and ``spans`` of kind, start and end.
 
     Spans are ordered by kind, then start; ends are exclusive. Repeated rows are
-    treated alike, and no column of the input can clash with the added ones.
+    treated alike, rows without an id like all others, and no column of the input can clash with the added ones.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    bare = rows.select("doc_id", "text")
+    body = F.coalesce(F.col(text), F.lit(""))
+    # Terms are found by text alone, so rows that share the key can share them.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("doc_id"), body.alias("text"), F.xxhash64(doc_id, body).alias("key"))
+    bare = rows.select("key", "text")
     listed = disclosing_terms(bare, **thresholds)
-    hits = stage(terms_in(bare, listed).groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "disclosure-hits")
+    hits = stage(terms_in(bare, listed).groupBy("key").agg(F.collect_set("term").alias("terms")), "disclosure-hits")
     body = F.col("text")
     alternatives = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     found = personal_data(body) | {"term": F.when(F.col("terms").isNotNull(), find(body, alternatives)).otherwise(
         F.array().cast(SPANS))}
-    return rows.join(hits, "doc_id", "left").select("doc", "doc_id", "text", labelled(found, ["start", "end"]).alias("spans"))
+    return rows.join(hits, "key", "left").select("doc", "doc_id", "text", labelled(found, ["start", "end"]).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:

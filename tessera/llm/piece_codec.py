@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words each worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Symbols of a word up to which it is merged together with others.
 SHORT = 48
 #: Bytes of text encoded at once.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 
 
 class Words(dict):
@@ -239,14 +239,25 @@ def slices(batch: pa.Array) -> Iterator[pa.Array]:
         yield batch.slice(start, end - start)
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Struct of ``ids`` and ``corrected`` for whole texts; a NULL or empty text has no ids."""
-    @F.arrow_udf("ids ARRAY<INT>, corrected INT")
+def encode(text: Column, model: bytes, decoded: bool = False) -> Column:
+    """Struct of ``ids`` and ``corrected`` for whole texts; a NULL or empty text has no ids.
+
+    With ``decoded``, the struct also has the text that the ids give back. One function for both
+    ways needs half the Python workers of two.
+    """
+    fields = ["ids", "corrected", "decoded"][: 2 + decoded]
+
+    @F.arrow_udf("ids ARRAY<INT>, corrected INT" + ", decoded STRING" * decoded)
     def ids_of(batch: pa.Array) -> pa.Array:
-        parts = [codec(model).encode([t or "" for t in part.to_pylist()]) for part in slices(batch)]
+        parts, back = [], []
+        for part in slices(batch):
+            parts.append(codec(model).encode([t or "" for t in part.to_pylist()]))
+            if decoded:
+                ids, sizes, _ = parts[-1]
+                back.append(pa.array([library(model).decode(x.tolist()) for x in np.split(ids, np.cumsum(sizes)[:-1])], pa.string()))
         ids, sizes, corrected = map(np.concatenate, zip(*parts))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
-        return pa.StructArray.from_arrays([lists, pa.array(corrected, pa.int32())], ["ids", "corrected"])
+        return pa.StructArray.from_arrays([lists, pa.array(corrected, pa.int32()), *([pa.concat_arrays(back)] if decoded else [])], fields)
     return ids_of(text)
 
 

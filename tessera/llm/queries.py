@@ -73,11 +73,11 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = table(spark, sf_dir, "documents").select("doc_id", piece_codec.encode(F.col("text"), model).alias("found"))
+    encoded = table(spark, sf_dir, "documents").select("doc_id", piece_codec.encode(F.col("text"), model, decoded=True).alias("found"))
     ids = F.col("found.ids")
     return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(piece_codec.decode(ids, model).cast("binary"), 256).alias("decoded_sha256"))
+                          F.sha2(F.col("found.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,6 +44,21 @@ def test_stages_keep_clean_documents(spark, kept):
     assert back == {r.doc_id: r.text for r in docs.collect()}
 
 
+def test_rows_without_an_id_or_sharing_one_are_kept(spark):
+    texts = [r[1] for r in rows()[:12]]
+    ids = [7, 7, 7, None, None, 3, 4, 5, 6, 8, 9, 10]
+    table = spark.createDataFrame([(i, t, "aa", "a", 1) for i, t in zip(ids + [None, 2], texts + [texts[3], texts[5]])], SCHEMA).repartition(3)
+    firsts = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    kept = [(r.doc_id, r.text) for r in firsts.collect()]
+    assert sorted(kept, key=str) == sorted(zip(ids[:5] + [2] + ids[6:], texts), key=str)
+    mixed = corpus_pipeline.mix_sources(spark, firsts, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == set(kept)  # one source aims at one and a half times its words
+    # Made-up contact records without an id.
+    names = [(None, f"Zanthippe: +1 555 010 0199 {t}", "aa", "a", 1) for t in texts]
+    masked = corpus_pipeline.mask_personal_data(spark, spark.createDataFrame(names + [(i, t * 3, "aa", "a", 1) for i, t in enumerate(texts * 20)], SCHEMA), "")
+    assert masked.where("text LIKE '%Zanthippe%'").count() == 0
+
+
 def test_language_stage_keeps_texts_of_several_languages(spark):
     draw = random.Random(8)
     parts = {"aa": ["ba", "ke", "lo"], "bb": ["mi", "nu", "ra"], "cc": ["zof", "xis", "gep"]}
