@@ -24,16 +24,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; of rows that share an id, one."""
-    groups = stage(simhash.near_duplicates(docs), "near-duplicate-groups")
+    """Keep the document with the smallest id of each group; those without an id come last.
+
+    Rows are told apart by a number of their own, so none goes for lacking an id or sharing one.
+    """
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "near-duplicate-rows")
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), doc_id="row")
+    members = stage(groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"),
+                    "near-duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row")
+    firsts = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     # Written first, so that Spark knows how small it is and shuffles the texts only if it must.
-    copies = stage(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicate-copies")
-    repeated = stage(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    firsts = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return firsts
-    return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        firsts.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    copies = stage(members.join(firsts, "component_id").where("row <> first").select("row"), "near-duplicate-copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
     The schedule cuts a source's words at a block border, so at most one document per
-    source is taken in part; it counts as taken from one half on.
+    source is taken in part; it counts as taken from one half on. Rows equal in id, source and
+    text share what they are given.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = stage(mixture.mix(docs).where("size > 0").select("doc_id", copies.alias("copies")).where("copies > 0")
-                  .groupBy("doc_id").agg(F.max("copies").alias("copies")), "mixture-copies")
-    rows = docs.select(F.col("doc_id").alias("doc_id"), F.struct("*").alias("doc")).join(taken, "doc_id")
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*")
+    rows = docs.select(F.xxhash64("doc_id", "source", "text").alias("key"), F.struct("*").alias("doc"))
+    copies = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    taken = stage(mixture.mix(rows.select("key", "doc.text", "doc.source"), doc_id="key").where("size > 0").groupBy(
+        F.col("doc_id").alias("key")).agg(copies.alias("copies")).where("copies > 0"), "mixture-copies")
+    return rows.join(taken, "key").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
