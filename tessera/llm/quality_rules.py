@@ -4,8 +4,9 @@ Every document gets a few ratios. Per language and source, each ratio is
 summarised in a quantile sketch: counts of logarithmic buckets, which merge by
 adding and bound the relative error of any quantile. The limit of a ratio is an
 outer fence above its upper quartile, and documents beyond it are rejected by
-a join with the limits. Groups with few documents use the merged sketch of their
-language, or of the whole corpus.
+a join with the limits. Every group's sketch is merged with a small share of its language's,
+and that with one of the whole corpus, so that the limits of small groups follow their
+language's and move smoothly towards their own as they grow.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tessera.llm import texts
 from tessera.session import stage
 
 #: Ratio and the smallest quartile distance that its fence assumes.
-RATIOS = {"punctuation": 0.012, "upper_case": 0.015, "repetition": 0.05, "duplicate_lines": 0.1}
+RATIOS = {"punctuation": 0.012, "upper_case": 0.015, "repetition": 0.045, "duplicate_lines": 0.065, "monotony": 0.01}
 
 
 def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -38,6 +39,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: s
         texts.symbol_count(F.col("body")).alias("n_symbols"),
         texts.duplicate_lines(F.col("body")).alias("n_dup_lines"),
         texts.repeated_words(F.col("words")).alias("n_repeat_words"),
+        F.size(F.array_distinct("words")).alias("n_distinct"),
         F.length(F.regexp_replace("body", r"[\p{L}\p{N}\s]+", "")).alias("marks"),
         F.length(F.regexp_replace("body", r"[^\p{Lu}]+", "")).alias("capitals"),
         (F.length("body") - F.length(F.translate("body", "\n", "")) + 1).alias("lines"))
@@ -49,7 +51,9 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: s
         "doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ratio("marks", "word_chars").alias("punctuation"), ratio("capitals", "word_chars").alias("upper_case"),
         ratio("n_repeat_words", "n_words").alias("repetition"),
-        ratio("n_dup_lines", "lines").alias("duplicate_lines"))
+        ratio("n_dup_lines", "lines").alias("duplicate_lines"),
+        # Longer texts repeat more words; the ratio of logarithms hardly depends on length.
+        (1 - F.log(F.greatest("n_distinct", F.lit(1))) / F.log(F.greatest("n_words", F.lit(2)))).alias("monotony"))
 
 
 def sketch(rows: DataFrame, keys: list[str], ratios: list[str], accuracy: float = 0.01) -> DataFrame:
@@ -75,36 +79,44 @@ def quantiles(sketches: DataFrame, keys: list[str], wanted: dict[str, float],
         for name, q in wanted.items()])
 
 
+def blend(sketches: DataFrame, keys: list[str], wider: DataFrame, shared: list[str], weight: float) -> DataFrame:
+    """The sketches with a share of a ``wider`` group's added to each, as if ``weight`` documents came from there."""
+    whole = Window.partitionBy(*shared, "ratio")
+    prior = wider.groupBy(*shared, "ratio", "bucket").agg(F.sum("n").alias("n")).select(
+        *[F.col(k).alias(f"wider_{k}") for k in shared], "ratio", "bucket", (weight * F.col("n") / F.sum("n").over(whole)).alias("n"))
+    same = F.lit(True)
+    for k in shared:
+        same = same & F.col(k).eqNullSafe(F.col(f"wider_{k}"))
+    added = sketches.select(*keys).distinct().join(prior, same).select(*keys, "ratio", "bucket", "n")
+    return sketches.select(*keys, "ratio", "bucket", F.col("n").cast("double").alias("n")).union(added)
+
+
 def limits(sketches: DataFrame, keys: list[str], reach: float) -> DataFrame:
     """Upper fence of each ratio per group: a row with one column for each ratio."""
     parts = quantiles(sketches, keys, {"low": 0.25, "high": 0.75})
     least = F.coalesce(*[F.when(F.col("ratio") == r, F.lit(x)) for r, x in RATIOS.items()])
     fence = F.col("high") + reach * F.greatest(F.col("high") - F.col("low"), least)
-    return parts.groupBy(*keys).agg(F.max("total").alias("total"), *[
-        F.max(F.when(F.col("ratio") == r, fence)).alias(r) for r in RATIOS])
+    return parts.groupBy(*keys).agg(*[F.max(F.when(F.col("ratio") == r, fence)).alias(r) for r in RATIOS])
 
 
 def apply_rules(docs: DataFrame, min_words: int = 20, max_repeated: int = 30, reach: float = 6.0,
-                min_group: int = 100, **columns: str) -> DataFrame:
+                prior: float = 100.0, **columns: str) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeated`` percent of words in repeated windows; they are not kept
-    and don't shape the limits. NULL languages and sources are groups of their own.
+    and don't shape the limits. NULL languages and sources are groups of their own. ``prior`` is how many
+    documents the language counts for in the limits of each of its sources.
     Repeated rows are judged alike; an empty table gives no rows.
     """
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     rows = stage(measure(docs, **columns).withColumn("base_failed", failed), "quality-measures")
     sketches = stage(sketch(rows.where("NOT base_failed"), ["lang", "source"], list(RATIOS)), "quality-sketches")
-    everywhere = limits(sketches.withColumn("all", F.lit(1)), ["all"], reach)
-    per_language = limits(sketches, ["lang"], reach)
-    own = limits(sketches, ["lang", "source"], reach)
-    chosen = own.alias("o").join(per_language.alias("l"), F.col("o.lang").eqNullSafe(F.col("l.lang"))).join(
-        F.broadcast(everywhere).alias("e"))
-    limit = {r: F.when(F.col("o.total") >= min_group, F.col(f"o.{r}")).when(
-        F.col("l.total") >= min_group, F.col(f"l.{r}")).otherwise(F.col(f"e.{r}")) for r in RATIOS}
-    chosen = stage(chosen.select("o.lang", "o.source", *[x.alias(r) for r, x in limit.items()]), "quality-limits")
+    corpus = sketches.withColumn("corpus", F.lit(1))
+    languages = blend(corpus.groupBy("corpus", "lang", "ratio", "bucket").agg(F.sum("n").alias("n")), ["corpus", "lang"], corpus, ["corpus"], prior)
+    groups = blend(sketches, ["lang", "source"], languages, ["lang"], prior)
+    chosen = stage(limits(groups, ["lang", "source"], reach), "quality-limits")
     within = F.lit(True)
     for r in RATIOS:
         within = within & (F.col(f"d.{r}") <= F.col(f"t.{r}"))
