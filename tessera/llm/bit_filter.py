@@ -88,6 +88,6 @@ def seen_filters(hashes: DataFrame, size: int) -> tuple[BitFilter, BitFilter]:
     return filters
 
 
-def filter_size(values: int, most_bytes: int, bits: int = 8) -> int:
+def filter_size(values: int, most_bytes: int, bits: float = 8) -> int:
     """Words for so many values at ``bits`` each, within ``most_bytes``."""
-    return max(64, min(values * bits // 64, most_bytes // 8))
+    return max(64, min(int(values * bits) // 64, most_bytes // 8))

@@ -39,7 +39,7 @@ SCRIPTS = {
 }
 BITS = 17
 #: Code points handled at once; a longer text is handled alone.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 RESULT = "lang STRING, score DOUBLE, known DOUBLE, spans ARRAY<STRUCT<lang: STRING, first_word: INT, words: INT>>"
 
 

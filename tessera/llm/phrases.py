@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.bit_filter import BitFilter, seen_filters
+from tessera.llm.bit_filter import BitFilter, filter_size, seen_filters
 from tessera.session import ship_package, stage
 
 #: Lower case for A-Z, a space for the tab, and a byte that no text holds for the ends of pieces.
@@ -31,6 +31,8 @@ TO_TOKENS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abc
 #: Words counted together, which bounds a task's memory.
 CHUNK = 2_000_000
 KEY = ["lang", "phrase"]
+#: Filter bits for each byte of the sample, which proposes about one phrase in 250 bytes.
+PROPOSAL_BITS = 0.15
 
 
 class Numbers(dict):
@@ -190,7 +192,7 @@ def best(scored: DataFrame, most: int, bucket_rows: int = 100_000) -> DataFrame:
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5,
-                     most: int = 2000, fraction: float = 0.1, slack: float = 0.6, filter_bytes: int = 2 ** 24, seed: int = 7) -> DataFrame:
+                     most: int = 2000, fraction: float = 0.1, slack: float = 0.6, filter_bytes: int = 2 ** 25, seed: int = 7) -> DataFrame:
     """The most cohesive phrases per language: ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
 
     Phrases have 2 to ``longest`` words, don't cross punctuation or line ends, and occur at least ``least``
@@ -198,13 +200,15 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     empty texts have no words. Repeated rows count each for itself.
 
     The sample of ``fraction`` proposes phrases with ``slack`` times the occurrences expected there of the rarest
-    wanted one. Neither changes the result, only the number of passes. The filter of proposals takes
-    ``filter_bytes``; with many more than 16 million proposals it lets more phrases be counted.
+    wanted one. Neither changes the result, only the number of passes. The filter of proposals grows with
+    the sample up to ``filter_bytes``; with many more than 16 million proposals it lets more phrases be counted.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")).where("text IS NOT NULL")
     sample = stage(rows.sample(fraction, seed), "phrase-sample")
-    _, proposed = mine(sample, max(2, int(least * fraction * slack)), longest, BitFilter(filter_bytes // 8), closing=False)
+    size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    proposed = BitFilter(filter_size(size, filter_bytes, bits=PROPOSAL_BITS))
+    _, proposed = mine(sample, max(2, int(least * fraction * slack)), longest, proposed, closing=False)
     frequent, _ = mine(rows, least, longest, proposed, closing=True)
     scored = stage(cohesion(frequent), "phrase-scores")
     return best(scored, most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

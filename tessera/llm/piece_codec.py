@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words each worker remembers before it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 #: Symbols of a word up to which it is merged together with others.
 SHORT = 48
 #: Bytes of text encoded at once.
-CHUNK = 1_000_000
+CHUNK = 500_000
 
 
 class Words(dict):
@@ -66,9 +66,9 @@ class PieceCodec:
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
         # Each pair of pieces that forms a piece, by its code. The last place, -1, stands for no piece.
-        pairs = sorted((self.ids[p[:k]] << 32 | self.ids[p[k:]], i) for p, i in self.ids.items()
-                       for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
-        self.codes, self.merged = np.array([*pairs, (2 ** 63 - 1, -1)], np.int64).T.copy()
+        pairs = np.fromiter(((self.ids[p[:k]] << 32 | self.ids[p[k:]], i) for p, i in self.ids.items() for k in range(1, len(p))
+                             if p[:k] in self.ids and p[k:] in self.ids), np.dtype((np.int64, 2)))
+        self.codes, self.merged = np.vstack([pairs[np.argsort(pairs[:, 0])], (2 ** 63 - 1, -1)]).T.copy()
         self.rank = np.full(len(ids) + 1, np.inf)
         self.rank[list(self.ids.values())] = [self.order[p] for p in self.ids]
         self.forget()
