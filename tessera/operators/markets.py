@@ -155,6 +155,21 @@ def daily_prices(history: DataFrame, places: int = 3) -> DataFrame:
             .select("asset_id", "day", F.round("_price", places).cast("double").alias("price")))
 
 
+def price_as_of(records: DataFrame, daily: DataFrame, price: str = "price") -> DataFrame:
+    """Adds to each record the asset's latest daily price before the record's UTC day, and the change since, in percent.
+
+    The price is looked up once per asset and day of the records, of which there are few, and then
+    joined to the records by both. So an asset with very many records needs no task of its own.
+    """
+    date = F.to_date("msg_time")
+    wanted = records.select("id", date.alias("date")).distinct().withColumn("known", F.lit(None).cast("struct<day: date, daily_price: double>"))
+    prices = daily.select(F.col("asset_id").alias("id"), F.col("day").alias("date"), F.struct("day", F.col("price").alias("daily_price")).alias("known"))
+    earlier = Window.partitionBy("id").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    found = wanted.union(prices).withColumn("latest", F.max("known").over(earlier)).where("known IS NULL").select("id", "date", "latest.*")
+    change = F.try_divide(F.col(price).cast("double") - F.col("daily_price"), F.col("daily_price")) * 100
+    return records.withColumn("date", date).join(found, ["id", "date"], "left").drop("date").withColumn("change_pct", change)
+
+
 def period_returns(daily: DataFrame, offsets: tuple[int, int, int] = (1, 6, 28),
                    asset: str = "asset_id", day: str = "day", price: str = "price") -> DataFrame:
     """(Asset, Value, Day, Week, Month): latest price and percent changes per asset.

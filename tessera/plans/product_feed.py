@@ -11,8 +11,10 @@ cannot be bought, and named bundles without products.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import cleaning as ops
+from tessera.operators.matching import similar_sets, word_set
 from tessera.session import run_dir, stage, use_utc
 from tessera.sources.files import read_json_documents, write_csv
 from tessera.sources.schemas import PRODUCT_PAGE_SCHEMA, table_path
@@ -91,6 +93,12 @@ def product_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- the same results as DuckDB SQL, over a view named ``product_pages`` -------------------------
 
+def match_products(first: DataFrame, second: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs of products of two lists (``barcode``, ``name``) whose names share ``percent`` of their words."""
+    sets = [side.select(F.col("barcode").alias("id"), word_set(F.col("name")).alias("words")) for side in (first, second)]
+    return similar_sets(*sets, percent).withColumnsRenamed({"a": "barcode", "b": "other_barcode"})
+
+
 NORMALIZED_BUNDLES_SQL = """
 SELECT page_id, CAST(i - 1 AS INTEGER) AS bundle_pos, b.Name AS name,
        coalesce(b.Products, b.Product) AS products

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import labels as lab
 from tessera.operators import models as ml
+from tessera.operators.matching import similar_sets, word_set
 from tessera.plans.tag_preparation import (MIN_COUNT, SEED, TRAIN_RATIO, prepare_posts,
                                            read_tagged_posts, stratified)
 from tessera.session import run_dir, spread, stage
@@ -134,3 +135,10 @@ def title_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One fixed-width vector per post title (hashed lower-cased words unless an encoder is given)."""
     titles = _posts(spark, sf_dir).select("post_id", "title").dropDuplicates(["post_id"])
     return ml.embed_text(titles, "title").select("post_id", "embedding")
+
+
+def duplicate_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of posts whose titles share at least 80 percent of their words."""
+    titles = _posts(spark, sf_dir).select("post_id", F.explode(word_set(F.col("title"))).alias("word"))
+    sets = stage(titles.groupBy(F.col("post_id").alias("id")).agg(F.array_sort(F.collect_set("word")).alias("words")), "title-words")
+    return similar_sets(sets, sets).where("a < b").withColumnsRenamed({"a": "post_a", "b": "post_b"})

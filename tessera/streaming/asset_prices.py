@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.messages import MESSAGE_KEY, decode_messages
 from tessera.sources.tables import path_exists
 from tessera.sources.versioned import VersionedTable
-from tessera.streaming.asset_state import query_id
+from tessera.streaming.changes import query_id
 
 PRICE_SCHEMA = "topic STRING, partition INT, offset BIGINT, id STRING, msg_time TIMESTAMP, price DECIMAL(38,18)"
 ALERT_SCHEMA = ("topic STRING, partition INT, offset BIGINT, id STRING, msg_time TIMESTAMP, "

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["incidents", "asset_messages", "api_responses", "films", "product_pages",
-          "tagged_posts", "flower_samples", "route_stops", "taxi_trips"]
+          "tagged_posts", "flower_samples", "route_stops", "taxi_trips", "events"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
