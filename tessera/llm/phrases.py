@@ -29,7 +29,7 @@ from tessera.session import ship_package, stage
 END = b"\xff"
 TO_TOKENS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 #: Words counted together, which bounds a task's memory.
-CHUNK = 2_000_000
+CHUNK = 500_000
 KEY = ["lang", "phrase"]
 #: Filter bits for each byte of the sample, which proposes about one phrase in 250 bytes.
 PROPOSAL_BITS = 0.15
@@ -112,7 +112,7 @@ def count(docs: DataFrame, longest: int, proposed: BitFilter, counted: BitFilter
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, parts in texts.items():
                 for phrases, counts in count_chunk(lang, list(numbers[lang]), np.concatenate(parts), longest, proposed, counted, closing):
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(
                         pa.string()), pa.array(counts, pa.int64())], [*KEY, "n"])
             numbers.clear()
             texts.clear()
