@@ -256,6 +256,8 @@ def encode(text: Column, model: bytes, decoded: bool = False) -> Column:
                 ids, sizes, _ = parts[-1]
                 back.append(pa.array([library(model).decode(x.tolist()) for x in np.split(ids, np.cumsum(sizes)[:-1])], pa.string()))
         ids, sizes, corrected = map(np.concatenate, zip(*parts))
+        parts.clear()
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
         return pa.StructArray.from_arrays([lists, pa.array(corrected, pa.int32()), *([pa.concat_arrays(back)] if decoded else [])], fields)
     return ids_of(text)
