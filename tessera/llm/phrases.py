@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.bit_filter import BitFilter, filter_size, seen_filters
+from tessera.llm.texts import use_small_batches
 from tessera.session import ship_package, stage
 
 #: Lower case for A-Z, a space for the tab, and a byte that no text holds for the ends of pieces.
@@ -204,6 +205,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     the sample up to ``filter_bytes``; with many more than 16 million proposals it lets more phrases be counted.
     """
     ship_package(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")).where("text IS NOT NULL")
     sample = stage(rows.sample(fraction, seed), "phrase-sample")
     size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (disclosure, language_id, licenses, line_dedup, mixture, phrases, piece_codec, quality_ranking,
                          quality_rules, simhash, vector_search, web_archive, whitening)
+from tessera.llm.texts import use_small_batches
 from tessera.session import run_dir, stage
 
 
@@ -72,6 +73,7 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
+    use_small_batches(spark)
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = table(spark, sf_dir, "documents").select("doc_id", piece_codec.encode(F.col("text"), model, decoded=True).alias("found"))
     ids = F.col("found.ids")
