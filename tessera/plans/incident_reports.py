@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import parse_timestamp
 from tessera.functions.sql import register_sql_functions
 from tessera.operators import incidents as ops
+from tessera.operators.hot_spots import hot_spots
 from tessera.operators.relational import append_distinct, distinct_rows, sanitize_columns
 from tessera.session import run_dir, shared_dir, stage, use_utc
 from tessera.sources.files import read_any, write_parquet
@@ -239,6 +240,11 @@ def incident_near_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.near_repeats(read_incidents(spark, table_path(sf_dir, "incidents")))
 
 
+def incident_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hot spots: places of one type with three incidents within an eighth of a mile, joined into clusters."""
+    return hot_spots(read_incidents(spark, table_path(sf_dir, "incidents")))
+
+
 def incident_distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole-row distinct export."""
     return distinct_rows(read_incidents(spark, table_path(sf_dir, "incidents")))
