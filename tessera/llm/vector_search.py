@@ -14,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ship_package, stage
 
+#: Numbers in one block, which bounds a task's memory however wide the vectors are.
+BLOCK_VALUES = 2 ** 22
+
 
 class BitSlices:
     """Bitmaps of one block of integer vectors, rows in ascending order of id."""
@@ -130,18 +133,27 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, vec_id: st
     vectors count as padded with zeros. Repeated rows are candidates each for itself,
     but ask only once.
     """
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
     whole = F.transform(F.col(embedding), lambda x: F.when(
         F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * scale)))
     rows = stage(vectors.select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("vector"), is_query.alias("is_query")).where(
         "vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"), "vector-integers")
     n, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(1, -(-n // block_rows))
-    rows = rows.withColumn("vector", F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width or 1)), 1, width or 1))
-    candidates = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "vec_id", "vector")
-    queries = rows.where("is_query").dropDuplicates(["vec_id", "vector"]).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
-                                            F.lit(True).alias("asks"), "vec_id", "vector")
-    found = candidates.union(queries).repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInPandas(
+    width = width or 1
+    blocks = max(1, -(-n // min(block_rows, max(1, BLOCK_VALUES // width))))
+    # With fewer blocks than cores, several tasks search one block, each for a part of the queries.
+    parts = -(-spark.sparkContext.defaultParallelism // blocks)
+    rows = rows.withColumn("vector", F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width)), 1, width))
+
+    def dealt(given: DataFrame, tasks: Column, asks: bool) -> DataFrame:
+        return given.select(F.explode(tasks).alias("block"), F.lit(asks).alias("asks"), "vec_id", "vector")
+
+    number = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    candidates = dealt(rows, F.sequence(number(blocks) * parts, number(blocks) * parts + (parts - 1)), False)
+    queries = dealt(rows.where("is_query").dropDuplicates(["vec_id", "vector"]), F.sequence(
+        number(parts), number(parts) + (blocks - 1) * parts, F.lit(parts)), True)
+    found = candidates.union(queries).repartitionById(blocks * parts, "block").sortWithinPartitions("block", "asks").mapInPandas(
         lambda batches: search(batches, k), "query_id LONG, vec_id LONG, score LONG")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
