@@ -37,8 +37,9 @@ def resolve(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), payload.alias("payload"),
                         F.lower(F.sha2(payload, 256)).alias("digest"))
     headers = rows.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest")
-    originals = headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where(
-        "n > 1").select("digest", "original")
+    # Written first, so that Spark knows how small it is and leaves the pages where they are.
+    originals = stage(headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where(
+        "n > 1").select("digest", "original"), "archive-originals")
     return rows.join(originals, "digest", "left").withColumn(
         "original", F.when((F.col("original") < F.col("page_id")) | F.col("page_id").isNull(), F.col("original")))
 
@@ -58,14 +59,21 @@ def record(revisit: Column, captured: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", *fields), F.lit("\r\n\r\n"), block, F.lit("\r\n\r"))
 
 
-def write_archives(resolved: DataFrame, path: str, max_records: int = 10_000) -> None:
-    """Write resolved pages as gzipped WARC files of at most ``max_records``, with fresh headers.
+def write_archives(resolved: DataFrame, path: str, max_bytes: int = 2 ** 28) -> None:
+    """Write resolved pages as gzipped WARC files with fresh headers and at most ``max_bytes`` of payload each.
 
-    An archive is read back as one value, so its size must not grow with the partition.
+    An archive is read back as one value, so its size must not grow with the partition. Spark's
+    writer counts records, not bytes, so pages of like size are written together: those up to
+    16 KB, up to 256 KB, and so on. Only a page larger than ``max_bytes`` makes a larger archive, of its own.
     """
     captured = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    resolved.select(record(F.col("original").isNotNull(), captured).alias("value")).write.options(
-        compression="gzip", lineSep="\n", maxRecordsPerFile=max_records).text(path)
+    size = F.octet_length("payload")
+    limits = [2 ** bits for bits in range(14, 32, 4)]
+    largest = resolved.agg(F.max(size)).first()[0] or 0
+    for low, high in zip([-1, *limits], [*limits, 2 ** 31]):
+        if low < largest or low < 0:
+            resolved.where((size > low) & (size <= high)).select(record(F.col("original").isNotNull(), captured).alias("value")).write.mode(
+                "append").options(compression="gzip", lineSep="\n", maxRecordsPerFile=max(1, max_bytes // high)).text(path)
 
 
 def parse(archive: bytes) -> Iterator[tuple]:
