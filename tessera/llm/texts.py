@@ -15,11 +15,17 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 
 
-def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Let Python functions of this session get at most ``rows`` rows at a time, as texts can be long."""
+def use_small_batches(spark: SparkSession, rows: int = 1000, row_group: int = 2 ** 24) -> None:
+    """Let Python functions of this session get at most ``rows`` rows at a time, as texts can be long.
+
+    Parquet files get row groups of ``row_group`` bytes, unless the session names a size: whoever
+    reads a file holds a whole group of it, outside the heap.
+    """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, str(rows))
+    if spark.conf.get("parquet.block.size", None) is None:
+        spark.conf.set("parquet.block.size", str(row_group))
 
 
 def bind(value: Column, body) -> Column:
