@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graphs import components
-from tessera.session import stage
+from tessera.session import large, stage
 
 PLACE = ["primary_type", "x", "y"]
 CELL = ["primary_type", "cx", "cy"]
@@ -43,7 +43,7 @@ class Grid:
         sent = places.select("*", F.inline(offsets))
         met = others.select(F.col("primary_type").alias("kind"), F.col("cx").alias("ox"), F.col("cy").alias("oy"), F.struct(*others.columns).alias("other"))
         dx, dy = F.col("x") - F.col("other.x"), F.col("y") - F.col("other.y")
-        pairs = sent.join(met, (F.col("primary_type") == F.col("kind")) & (F.col("nx") == F.col("ox")) & (F.col("ny") == F.col("oy")))
+        pairs = sent.join(large(met), (F.col("primary_type") == F.col("kind")) & (F.col("nx") == F.col("ox")) & (F.col("ny") == F.col("oy")))
         return pairs.withColumn("apart", dx * dx + dy * dy).where(F.col("apart") <= self.feet ** 2)
 
 
@@ -70,23 +70,23 @@ def hot_spots(incidents: DataFrame, feet: int = 660, least: int = 3) -> DataFram
     some = stage(ids.withColumn("place", F.row_number().over(first)).where(F.col("place") <= least).select(
         "id", *PLACE, grid.cell("x").alias("cx"), grid.cell("y").alias("cy")), "hot-spot-ids")
     crowded = some.groupBy(*CELL).agg((F.count_distinct("id") >= least).alias("crowded"))
-    places = stage(some.select(*PLACE, "cx", "cy").distinct().join(crowded, CELL), "hot-spot-places")
+    places = stage(some.select(*PLACE, "cx", "cy").distinct().join(large(crowded), CELL), "hot-spot-places")
     proven = grid.near(places.where("NOT crowded"), some).groupBy(*PLACE).agg((F.count_distinct("other.id") >= least).alias("proven"))
-    known = stage(places.join(proven, PLACE, "left").select(*PLACE, "cx", "cy", (F.col("crowded") | F.col("proven")).alias("is_core")), "hot-spot-cores")
+    known = stage(places.join(large(proven), PLACE, "left").select(*PLACE, "cx", "cy", (F.col("crowded") | F.col("proven")).alias("is_core")), "hot-spot-cores")
 
     cores = known.where("is_core").drop("is_core")
     # A cell goes by its least core, so that the least cell of a cluster names the cluster.
     hubs = stage(cores.groupBy(*CELL).agg(F.min(F.struct(*PLACE)).alias("hub")), "hot-spot-cells")
-    edge = outermost(cores).join(hubs, CELL)
+    edge = outermost(cores).join(large(hubs), CELL)
     links = grid.near(edge, edge, [step for step in grid.around if step > (0, 0)] or [(0, 0)])
     found = components(links.select(F.col("hub").alias("a"), F.col("other.hub").alias("b")))
-    clusters = hubs.join(found, F.col("hub") == F.col("node"), "left").select(*CELL, F.coalesce("component", "hub").alias("cluster"))
+    clusters = hubs.join(large(found), F.col("hub") == F.col("node"), "left").select(*CELL, F.coalesce("component", "hub").alias("cluster"))
 
     closest = grid.near(known.where("NOT is_core"), cores).groupBy(*PLACE).agg(
         F.min(F.struct("apart", "other.x", "other.y", "other.cx", "other.cy")).alias("core")).select(*PLACE, "core.cx", "core.cy")
-    member = cores.select(*PLACE, "cx", "cy").union(closest).join(clusters, CELL).select(*PLACE, "cluster")
+    member = cores.select(*PLACE, "cx", "cy").union(closest).join(large(clusters), CELL).select(*PLACE, "cluster")
     counted = ids.groupBy(*PLACE).agg(F.count("*").alias("incidents"))
     number = lambda c, name: F.col(c).cast("int").alias(name)
-    return known.join(counted, PLACE).join(member, PLACE, "left").select(
+    return known.join(large(counted), PLACE).join(large(member), PLACE, "left").select(
         "primary_type", number("x", "x_coordinate"), number("y", "y_coordinate"), "incidents", "is_core",
         number("cluster.x", "cluster_x"), number("cluster.y", "cluster_y"))

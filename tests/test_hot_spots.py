@@ -52,6 +52,13 @@ def test_clusters_of_the_incident_table(spark, sf):
     assert {tuple(r) for r in incident_clusters(spark, sf).collect()} == plain_clusters(rows, 660, 3)
 
 
+def test_places_are_not_copied_to_every_executor(spark):
+    # Small on disk, so Spark would take every table here for one to broadcast.
+    rows = [(k, "A", 500 * k, 0) for k in range(40)]
+    plan = hot_spots(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_no_incidents_and_no_edges(spark):
     assert hot_spots(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert components(spark.createDataFrame([("a", "a")], "a STRING, b STRING")).isEmpty()
