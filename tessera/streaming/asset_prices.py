@@ -11,6 +11,7 @@ successor. Neither result depends on arrival order or batch borders.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,8 +60,13 @@ class PriceHistorySink:
     def __init__(self, spark: SparkSession, root: str, checkpoint: str):
         self.spark, self.root, self.checkpoint = spark, root.rstrip("/"), checkpoint
 
+    @cached_property
+    def query(self) -> str:
+        """Id of the query that writes, read once for all its batches."""
+        return query_id(self.spark, self.checkpoint)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.keep(batch, f"query={query_id(self.spark, self.checkpoint)}/batch={batch_id:020d}")
+        self.keep(batch, f"query={self.query}/batch={batch_id:020d}")
 
     def keep(self, batch: DataFrame, name: str) -> DataFrame:
         folder = f"{self.root}/prices/{name}"
@@ -87,14 +93,13 @@ class PriceAlertSink(PriceHistorySink):
         self.table.create_if_absent()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        query = query_id(self.spark, self.checkpoint)
-        if self.table.has(f"{query}-{batch_id}"):
+        if self.table.has(f"{self.query}-{batch_id}"):
             return
-        touched = self.keep(batch, f"query={query}/batch={batch_id:020d}").select("id").distinct()
+        touched = self.keep(batch, f"query={self.query}/batch={batch_id:020d}").select("id").distinct()
         latest = self.table.latest()
         kept = self.table.read(latest).join(touched, "id", "left_anti")
         found = price_moves(self.prices().join(touched, "id", "left_semi"), self.percent)
-        self.table.commit(latest + 1, kept.unionByName(found), f"{query}-{batch_id}")
+        self.table.commit(latest + 1, kept.unionByName(found), f"{self.query}-{batch_id}")
 
     def alerts(self) -> DataFrame:
         return self.table.read()
