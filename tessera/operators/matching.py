@@ -13,22 +13,45 @@ def word_set(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))))
 
 
+def shared_words(total: Column, percent: int) -> Column:
+    """By how many of their rarest shared words two similar sets meet, from the sum of their sizes.
+
+    Similar sets share at least as many. More words meet fewer strangers, but long sets would have too many choices of them.
+    """
+    most = F.when(total <= 30, 5).when(total <= 90, 3).otherwise(1)
+    return F.least(F.ceil(total * percent / (100 + percent)), most).cast("int")
+
+
+def meeting_points(ordered: Column, percent: int) -> Column:
+    """Hashes of the word choices by which a set, ordered from its rarest word, meets all sets similar to it."""
+    size = F.size(ordered)
+    others = F.sequence(F.ceil(size * percent / 100), F.floor(size * 100 / percent))
+    spare = size - F.ceil(size * percent / 100).cast("int")
+
+    def choices(n: Column) -> Column:
+        # The n rarest shared words stand among the first n + spare ones, as at most ``spare`` words are not shared.
+        every = F.aggregate(F.slice(ordered, F.lit(1), n + spare), F.array(F.array().cast("array<string>")), lambda found, word: F.concat(
+            found, F.transform(F.filter(found, lambda some: F.size(some) < n), lambda some: F.array_append(some, word))))
+        return F.transform(F.filter(every, lambda some: F.size(some) == n), lambda some: F.xxhash64(some))
+
+    return F.flatten(F.transform(F.array_distinct(F.transform(others, lambda other: shared_words(size + other, percent))), choices))
+
+
 def similar_sets(left: DataFrame, right: DataFrame, percent: int = 80) -> DataFrame:
     """All pairs of rows whose ``words`` have ``percent`` of their union in common: ``a``, ``b``, ``common_words``, ``all_words``.
 
     Both sides have a key ``id`` and a word set ``words``. Equal sets are compared once. Two sets that are
-    similar enough share a word among the few rarest ones of each, so only sets that meet there, and whose
+    similar enough share several words among the rarest ones of each, so only sets that meet there, and whose
     sizes allow it, are compared in full. Sets without words match nothing.
     """
     sides = [stage(side.where(F.size("words") > 0).select("id", "words"), "word-sets") for side in (left, right)]
     sets = sides[0].select("words").union(sides[1].select("words")).distinct()
     words = sets.select("words", F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
-    needed = F.ceil(F.size("words") * F.lit(percent) / 100)
     rarest = stage(words.join(counts, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ordered")).select(
-        "words", F.explode(F.slice("ordered.word", F.lit(1), (F.size("words") - needed + 1).cast("int"))).alias("word")), "rarest-words")
+        "words", F.explode(meeting_points(F.col("ordered.word"), percent)).alias("point")), "rarest-words")
     size, other = F.size("x.words"), F.size("y.words")
-    near = (F.col("x.word") == F.col("y.word")) & (100 * size >= percent * other) & (100 * other >= percent * size)
+    near = (F.col("x.point") == F.col("y.point")) & (100 * size >= percent * other) & (100 * other >= percent * size)
     pairs = rarest.alias("x").join(rarest.alias("y"), near).select(F.col("x.words").alias("x"), F.col("y.words").alias("y")).distinct()
     common = F.size(F.array_intersect("x", "y"))
     found = pairs.select("x", "y", common.alias("common_words"), (F.size("x") + F.size("y") - common).alias("all_words")).where(

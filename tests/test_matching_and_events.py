@@ -28,6 +28,20 @@ def test_similar_sets_match_comparing_all(spark):
         assert {tuple(r) for r in matching.similar_sets(rows, rows.where("id < 100"), percent).collect()} == want
 
 
+def test_only_sets_with_several_rare_words_in_common_meet(spark):
+    draw, vocabulary = random.Random(3), [f"w{k:03d}" for k in range(400)]  # the rarest word first
+    pairs = [(vocabulary[:6], vocabulary[:2] + vocabulary[6:10])]  # two words in common
+    for size in (1, 2, 4, 5, 9, 10, 15, 16, 30, 44, 46, 60, 100):
+        one = draw.sample(vocabulary, size)
+        pairs += [(sorted(one), sorted(one[size * lost // 500:])) for lost in (0, 100)]  # 100 and at least 80 percent
+        swapped = size // 9
+        pairs.append((sorted(one), sorted(one[swapped:] + draw.sample([w for w in vocabulary if w not in one], swapped))))
+    x, y = (matching.meeting_points(matching.F.col(c), 80) for c in "xy")
+    rows = spark.createDataFrame(pairs, "x ARRAY<STRING>, y ARRAY<STRING>").select("x", "y", matching.F.arrays_overlap(x, y).alias("meet"))
+    for r in rows.collect():
+        assert r.meet == (5 * len({*r.x} & {*r.y}) >= 4 * len({*r.x} | {*r.y})) or len(r.x) > 9 and r.meet
+
+
 def test_duplicate_questions_are_all_found(spark, sf):
     folder = sf.replace("sf0.01", "sf0.001")
     words = {}
