@@ -36,8 +36,12 @@ def feed_gaps(written: DataFrame, hours: int = 3) -> DataFrame:
     return known.where(long_enough).select("id", F.col("last").alias("gap_start"), "gap_end")
 
 
-def run_gap_stream(stream: DataFrame, root: str, checkpoint: str | None = None, hours: int = 3) -> BatchLog:
-    """Bring the table of slots up to date; ``feed_gaps(log.read())`` gives the gaps, also while the stream runs."""
+def run_gap_stream(stream: DataFrame, root: str, checkpoint: str | None = None, hours: int = 3,
+                   partitions: int | None = None) -> BatchLog:
+    """Bring the table of slots up to date; ``feed_gaps(log.read())`` gives the gaps, also while the stream runs.
+
+    ``partitions`` is the number of parts in which the state is kept; each batch opens and saves them all.
+    """
     log = BatchLog(stream.sparkSession, f"{root}/slots", SLOT_SCHEMA, checkpoint or f"{root}/_checkpoint")
-    log.start(slots(decode_messages(stream, dedupe=False), hours), "update").awaitTermination()
+    log.start(slots(decode_messages(stream, dedupe=False), hours), "update", partitions=partitions).awaitTermination()
     return log
