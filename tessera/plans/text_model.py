@@ -28,6 +28,8 @@ from tessera.sources.files import write_parquet
 from tessera.sources.schemas import table_path
 
 HIDDEN_UNITS = 64
+#: What a task of the trainer reads in each pass, at most.
+TRAINING_PART_BYTES = 2 ** 27
 TOP_K = 5
 
 
@@ -48,14 +50,16 @@ def run_text_training(spark: SparkSession, posts: DataFrame, root: str,
                   f"{staging}/features")
     staged = spark.read.parquet(f"{staging}/features")
     train, test = staged.where("split = 'train'"), staged.where("split = 'test'")
+    counts = staged.groupBy("split").count().collect()
+    n = {r.split: r["count"] for r in counts}
     # Every optimiser pass is a distributed aggregate over the training rows;
-    # spread them over all cores even when the staged file is small.
-    train = spread(train).persist()
+    # spread them over all cores even when the staged file is small. The trainer
+    # keeps each row as a full vector of features and labels, far larger than its file.
+    row_bytes = 8 * (dim + len(labels))
+    train = spread(train, n.get("train", 0) * row_bytes // TRAINING_PART_BYTES + 1).persist()
     mlp = ml.train_text_classifier(train, dim, len(labels), hidden=hidden, max_iter=max_iter, seed=seed)
     scored = mlp.transform(test)
     acc = ml.accuracy(scored, "label_index", "prediction")
-    counts = staged.groupBy("split").count().collect()
-    n = {r.split: r["count"] for r in counts}
     model = PipelineModel(stages=[*features.stages, mlp])
     history = {"accuracy": acc, "objective_history": list(mlp.summary().objectiveHistory),
                "iterations": mlp.summary().totalIterations}

@@ -138,3 +138,15 @@ def test_tag_stream_scores_each_post_once_across_restarts(spark, tmp_path):
     sink = run_tag_stream(spark, stream(), bundle, root)
     got = sorted((r.post_id, r.tags[0]) for r in sink.results().collect())
     assert got == [("p1", "python"), ("p9", "python"), ("q2", "c")]
+
+
+def test_no_task_of_the_text_trainer_reads_more_than_its_part(spark, monkeypatch, tmp_path):
+    from tessera.plans import text_model
+    parts, train = [], text_model.ml.train_text_classifier
+    monkeypatch.setattr(text_model, "TRAINING_PART_BYTES", 8 * (16 + 2) * 20)
+    monkeypatch.setattr(text_model.ml, "train_text_classifier",
+                        lambda rows, *a, **how: parts.append(rows.rdd.getNumPartitions()) or train(rows, *a, **how))
+    posts = spark.range(600).selectExpr("CAST(id AS STRING) AS post_id", "IF(id % 2 = 0, 'even', 'odd') AS tag_name", "id % 2 AS tag_id",
+                                        "0L AS tag_position", "IF(id % 2 = 0, 'two by two', 'one left') AS title")
+    summary, _ = text_model.run_text_training(spark, posts, str(tmp_path), dim=16, hidden=2, max_iter=2)
+    assert summary.first().n_train == 480 and parts == [25]
