@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import routes as ops
-from tessera.session import stage
+from tessera.session import many_small_files, stage
 from tessera.sources.files import write_parquet
 from tessera.sources.schemas import ROUTE_STOP_SCHEMA, table_path
 
@@ -40,7 +40,8 @@ def load_stop_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame
 
     Broken files are listed with their reason under ``out_dir/rejects``.
     """
-    files = stage(ops.read_stop_files(spark, source), "stop-files")
+    with many_small_files(spark):
+        files = stage(ops.read_stop_files(spark, source), "stop-files")
     write_parquet(files.where("reason IS NOT NULL").select("route_id", "file", "reason"), f"{out_dir}/rejects")
     stops = ops.file_stops(files).withColumn("route_id", F.col("route_id").cast("bigint"))
     return ops.route_points(stops)

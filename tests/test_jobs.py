@@ -56,6 +56,18 @@ def test_broken_stop_files_are_set_aside(spark, tmp_path):
     assert {r.route_id: r.reason for r in rejects.collect()} == {2: "count", 3: "lines", 4: "fields", 5: "coordinates"}
 
 
+def test_a_task_reads_many_stop_files(spark, tmp_path, monkeypatch):
+    for route in range(400):
+        (tmp_path / "in" / f"route_id={route}").mkdir(parents=True)
+        (tmp_path / "in" / f"route_id={route}" / "stops.txt").write_text("1\na;0;0\n")
+    stage, parts = routes.stage, []
+    monkeypatch.setattr(routes, "stage", lambda df, name: parts.append(df.rdd.getNumPartitions()) or stage(df, name))
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert routes.load_stop_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 400
+    assert parts[0] <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual
+
+
 def test_shorter_tour_or_listed_order(spark):
     square = [("a", 0, 0), ("b", 3, 4), ("c", 3, 0), ("d", 0, 4)]
     points = spark.createDataFrame([(r, k + 1, s, x, y) for r in (1, 2) for k, (s, x, y) in enumerate(square)],
