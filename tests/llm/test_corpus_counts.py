@@ -45,6 +45,23 @@ def test_phrases_match_counting_all(spark, fraction, slack):
     assert len(want) > 60 and sorted(map(tuple, got.collect())) == want
 
 
+def test_rare_phrases_are_counted_by_hash_only():
+    words = [phrases.END, *(f"w{i}".encode() for i in range(40))]  # each pair of them is frequent, hardly any longer phrase is
+    text = np.array(random.Random(4).choices(range(1, 41), k=50_000), np.int32)
+    proposed, likely = bit_filter.BitFilter(2 ** 14), bit_filter.BitFilter(2 ** 14)
+
+    def given(*held):
+        return {length: (hashes, counts) for length, _, hashes, counts in phrases.count_chunk("aa", words, text, 5, proposed, *held)}
+
+    for length in (1, 2):
+        hashes, counts = given()[length]
+        proposed.add(hashes[counts >= 10])
+    border = given()
+    for hashes, counts in border.values():
+        likely.add(hashes[counts >= 10])
+    assert len(border[3][0]) > 30_000 and 1640 <= sum(len(hashes) for hashes, _ in given(likely).values()) < 2000
+
+
 def test_best_phrases_do_not_depend_on_buckets(spark):
     rows = [("aa", f"p{i} q", i % 7, 1, 1, 1, i % 5) for i in range(300)]
     table = spark.createDataFrame(rows, "lang STRING, phrase STRING, a LONG, l LONG, r LONG, n LONG, score LONG")
