incident_near_repeats: send half as many copies of each incident

Symptom: incident_near_repeats shuffled about eight times what it read, 410 MB for a 50.6 MB table of 657,800 incidents.
Evidence: each incident was copied to 18 cells, 11.5 million rows and 318 MB, and the table was read, parsed and made distinct three times.
Fix: earlier incidents now go to the neighbouring columns and later ones to the neighbouring rows and spans, 9 copies in all; cells that follow from other columns aren't sent, and the distinct incidents are written once and read again. The pairs compared are the same, and fewer rows of a cell are held at once.
Effect: at 1 GB of input CPU 1437 -> 610 s, shuffle 5.70 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.44 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 9095 -> 4083 s, shuffle 42.32 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.64 GB, longest task 191 -> 16 s, peak JVM execution memory of a task 747 -> 537 MB; with hot keys, at 1 GB of input CPU 1343 -> 632 s, shuffle 5.70 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.44 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import in_hours, in_years, parse_timestamp, shift_years
+from tessera.session import large, stage
 
 PREPARED_COLUMNS = ["id", "case_number", "date_ts", "Year", "Primary_Type",
                     "Location_Description", "Arrest_Flag"]
@@ -177,25 +178,28 @@ def near_repeats(incidents: DataFrame, feet: int = 1320, days: int = 28) -> Data
     in a straight line and earlier by at most ``days`` times 24 hours. Rows without
     both coordinates or a readable date are left out; repeated rows count once.
 
-    Rows meet by type, square of ``feet`` and span of ``days``: each earlier row is sent
-    to its own and the eight neighbouring squares, and to its own and the next
-    span, so a row is compared only with what happened around it.
+    Rows meet by type, square of ``feet`` and span of ``days``. An earlier row is sent to its own square
+    and the ones to the west and east; a later row to its own square and the ones to the south and north,
+    in its own span and the one before. So two rows meet at most once, and a row is compared only with
+    what happened around it.
     """
     span = days * 86_400
-    rows = incidents.where("x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL").select(
+    rows = stage(incidents.where("x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL").select(
         "id", "primary_type", F.col("x_coordinate").cast("long").alias("x"), F.col("y_coordinate").cast("long").alias("y"),
-        F.explode(F.array(F.unix_timestamp(parse_timestamp("date")))).alias("at")).where("at IS NOT NULL").distinct()
+        F.explode(F.array(F.unix_timestamp(parse_timestamp("date")))).alias("at")).where("at IS NOT NULL").distinct(), "located-incidents")
 
     def cell(c: str, size: int) -> Column:
         return F.floor(F.col(c) / size)
 
-    later = rows.withColumns({"cx": cell("x", feet), "cy": cell("y", feet), "ct": cell("at", span)})
-    near = F.array(*[F.struct((cell("x", feet) + i).alias("cx"), (cell("y", feet) + j).alias("cy"),
-                              (cell("at", span) + k).alias("ct")) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (0, 1)])
-    earlier = rows.select(F.col("id").alias("other"), "primary_type", F.col("x").alias("ox"), F.col("y").alias("oy"),
-                          F.col("at").alias("before"), F.inline(near))
+    sent = F.array(*[F.struct((cell("y", feet) + j).alias("cy"), (cell("at", span) - k).alias("ct")) for j in (-1, 0, 1) for k in (0, 1)])
+    later = rows.select("*", F.inline(sent))
+    earlier = rows.select(F.col("id").alias("other"), F.col("primary_type").alias("type"), F.col("x").alias("ox"), F.col("y").alias("oy"),
+                          F.col("at").alias("before"), F.explode(F.array(*[cell("x", feet) + i for i in (-1, 0, 1)])).alias("cx"))
+    # The other cells follow from columns that travel anyway.
+    meet = ((F.col("primary_type") == F.col("type")) & (cell("x", feet) == F.col("cx"))
+            & (F.col("cy") == cell("oy", feet)) & (F.col("ct") == cell("before", span)))
     apart = (F.col("x") - F.col("ox")) * (F.col("x") - F.col("ox")) + (F.col("y") - F.col("oy")) * (F.col("y") - F.col("oy"))
-    pairs = later.join(earlier, ["primary_type", "cx", "cy", "ct"]).where(
+    pairs = later.join(large(earlier), meet).where(
         (F.col("id") != F.col("other")) & (F.col("before") < F.col("at")) & (F.col("at") - F.col("before") <= span)
         & (apart <= feet * feet)).select("id", "other")
     alone = rows.select("id", F.lit(None).cast("bigint").alias("other"))

@@ -53,3 +53,17 @@ def assert_same_rows(spark_df, sql: str, folder: str) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def output_rows(df, node: str) -> int:
+    """Rows made by the plan nodes whose name starts with ``node``, after ``df`` was collected."""
+    def total(plan) -> int:
+        name = plan.nodeName()
+        if name.startswith("AdaptiveSparkPlan"):
+            return total(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply("numOutputRows").value() if name.startswith(node) else 0
+        return own + sum(total(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())

@@ -1,9 +1,10 @@
 """Catalogue merging, stop files, tour plans, near repeats and monthly trip loads."""
 
 import datetime as dt
+import random
 
 import pytest
-from helpers import assert_same_rows
+from helpers import assert_same_rows, output_rows
 
 from tessera.operators import incidents as incident_ops
 from tessera.plans import incident_reports, product_feed, routes, trips
@@ -29,6 +30,29 @@ def test_near_repeats_by_hand(spark):
     assert {r.id: r.earlier_incidents for r in found.collect()} == {1: 0, 2: 2, 3: 0, 4: 0, 5: 0}
 
 
+def test_near_repeats_equal_comparing_all_rows(spark):
+    rng = random.Random(5)
+    start, feet, days = dt.datetime(2020, 1, 1), 100, 2
+    rows = [(rng.randrange(150), rng.choice(["THEFT", "ARSON", None]), rng.randrange(-250, 250), rng.randrange(-250, 250), start + dt.timedelta(hours=rng.randrange(200)))
+            for _ in range(300)]
+    table = spark.createDataFrame([{"id": id, "primary_type": type, "x_coordinate": x, "y_coordinate": y, "date": at.strftime("%m/%d/%Y %I:%M:%S %p")}
+                                   for id, type, x, y, at in rows + rows[:20]], INCIDENT_SCHEMA)
+    want = {row[0]: set() for row in rows}
+    for a, type, x, y, at in rows:
+        want[a] |= {b for b, other, ox, oy, before in rows if b != a and type and type == other and (x - ox) ** 2 + (y - oy) ** 2 <= feet ** 2
+                    and dt.timedelta() < at - before <= dt.timedelta(days=days)}
+    found = incident_ops.near_repeats(table, feet, days)
+    assert {r.id: r.earlier_incidents for r in found.collect()} == {id: len(others) for id, others in want.items()}
+    assert max(map(len, want.values())) > 3
+
+
+def test_near_repeats_send_few_copies_of_an_incident(spark):
+    rows = [{"id": i, "primary_type": "THEFT", "date": "01/01/2020 12:00:00 AM", "x_coordinate": 5000 * i, "y_coordinate": 0} for i in range(100)]
+    found = incident_ops.near_repeats(spark.createDataFrame(rows, INCIDENT_SCHEMA))
+    assert len(found.collect()) == 100
+    assert 0 < output_rows(found, "Generate") <= 9 * 100
+
+
 def _page(page_id, day, *products):
     items = [(name, barcode, price, True, None) for barcode, name, price in products]
     return page_id, dt.datetime(2024, 1, day), "url", [("bundle", None, None, items)]
