duplicate_questions: pair similar titles once, by number

Symptom: duplicate_questions spilled to disk. On 1.36 million rows of tagged_posts (made for this, 40 MB) with 6 tasks in a heap of 2 GB it spilled 1,746 MB.
Evidence: 1,576 MB came from one stage. Two similar titles share several rare word choices and were joined at each, then a distinct over both word lists held and sorted all these copies. Another 82 MB came from grouping words by whole word lists.
Fix: distinct word sets get a number, and a pair is formed only at the rarest shared words, so it comes once and the distinct is gone. Pairs hold numbers instead of word lists, and each pair is compared in one direction. product_matches uses the same search.
Effect: at 1 GB of input CPU 1309 -> 886 s, shuffle 4.18 -> 1.50 GB, spill 0.16 -> 0.00 GB, read 0.22 -> 0.33 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 1141 -> 168 MB; at 6 GB of input CPU 11248 -> 4401 s, shuffle 32.66 -> 9.43 GB, spill 5.73 -> 0.00 GB, read 1.26 -> 1.88 GB, longest task 347 -> 66 s, peak JVM execution memory of a task 1415 -> 411 MB; with hot keys, at 1 GB of input CPU 1282 -> 880 s, shuffle 4.18 -> 1.50 GB, spill 0.16 -> 0.00 GB, read 0.22 -> 0.33 GB, longest task 62 -> 22 s, peak JVM execution memory of a task 1141 -> 168 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import stage
+from tessera.session import large, stage
 
 
 def word_set(text: Column) -> Column:
@@ -43,18 +43,25 @@ def similar_sets(left: DataFrame, right: DataFrame, percent: int = 80) -> DataFr
     Both sides have a key ``id`` and a word set ``words``. Equal sets are compared once. Two sets that are
     similar enough share several words among the rarest ones of each, so only sets that meet there, and whose
     sizes allow it, are compared in full. Sets without words match nothing.
+
+    Similar sets may meet at many points, but are paired only at that of their rarest shared words. A pair
+    holds the numbers of its sets, not their words.
     """
     sides = [stage(side.where(F.size("words") > 0).select("id", "words"), "word-sets") for side in (left, right)]
-    sets = sides[0].select("words").union(sides[1].select("words")).distinct()
-    words = sets.select("words", F.explode("words").alias("word"))
+    every = sides[0].select("words").union(sides[1].select("words")).distinct()
+    sets = stage(every.select(F.monotonically_increasing_id().alias("set"), "words"), "distinct-sets")
+    words = sets.select("set", F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
-    rarest = stage(words.join(counts, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ordered")).select(
-        "words", F.explode(meeting_points(F.col("ordered.word"), percent)).alias("point")), "rarest-words")
-    size, other = F.size("x.words"), F.size("y.words")
-    near = (F.col("x.point") == F.col("y.point")) & (100 * size >= percent * other) & (100 * other >= percent * size)
-    pairs = rarest.alias("x").join(rarest.alias("y"), near).select(F.col("x.words").alias("x"), F.col("y.words").alias("y")).distinct()
-    common = F.size(F.array_intersect("x", "y"))
-    found = pairs.select("x", "y", common.alias("common_words"), (F.size("x") + F.size("y") - common).alias("all_words")).where(
-        100 * F.col("common_words") >= percent * F.col("all_words"))
-    return sides[0].select(F.col("id").alias("a"), F.col("words").alias("x")).join(found, "x").join(
-        sides[1].select(F.col("id").alias("b"), F.col("words").alias("y")), "y").select("a", "b", "common_words", "all_words")
+    ordered = words.join(counts, "word").groupBy("set").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ordered")).select(
+        "set", F.col("ordered.word").alias("words"))
+    rarest = stage(ordered.select("*", F.explode(F.array_distinct(meeting_points(F.col("words"), percent))).alias("point")), "rarest-words")
+    x, y = F.col("x.words"), F.col("y.words")
+    total, common = F.size(x) + F.size(y), F.array_intersect(x, y)  # from the rarest shared word, as x is ordered so
+    near = (F.col("x.point") == F.col("y.point")) & (100 * F.size(x) >= percent * F.size(y)) & (100 * F.size(y) >= percent * F.size(x))
+    similar = (100 + percent) * F.size(common) >= percent * total
+    first = F.xxhash64(F.slice(common, F.lit(1), shared_words(total, percent))) == F.col("x.point")
+    found = stage(rarest.alias("x").join(large(rarest.alias("y")), near & (F.col("x.set") <= F.col("y.set")) & similar & first).select(
+        F.col("x.set").alias("x"), F.col("y.set").alias("y"), F.size(common).alias("common_words"), (total - F.size(common)).alias("all_words")), "similar-sets")
+    both = found.union(found.where("x < y").select(F.col("y").alias("x"), F.col("x").alias("y"), "common_words", "all_words"))
+    a, b = (side.join(large(sets), "words").select(F.col("id").alias(name), F.col("set").alias(of)) for side, name, of in zip(sides, "ab", "xy"))
+    return both.join(large(a), "x").join(large(b), "y").select("a", "b", "common_words", "all_words")

@@ -42,6 +42,18 @@ def test_only_sets_with_several_rare_words_in_common_meet(spark):
         assert r.meet == (5 * len({*r.x} & {*r.y}) >= 4 * len({*r.x} | {*r.y})) or len(r.x) > 9 and r.meet
 
 
+def test_similar_sets_are_paired_once_and_without_their_words(spark, monkeypatch):
+    staged, write = {}, matching.stage
+    monkeypatch.setattr(matching, "stage", lambda df, name: staged.setdefault(name, write(df, name)))
+    words = [f"w{k}" for k in range(12)]
+    rows = spark.createDataFrame([(k, words[:k] + words[k + 1:]) for k in range(12)] + [(None, words), (12, words), (12, words), (13, []), (14, None)],
+                                 "id INT, words ARRAY<STRING>")
+    assert matching.similar_sets(rows, rows).count() == 15 * 15
+    pairs = staged["similar-sets"]
+    assert pairs.count() == 13 * 14 // 2
+    assert {kind for _, kind in pairs.dtypes} == {"bigint", "int"}
+
+
 def test_duplicate_questions_are_all_found(spark, sf):
     folder = sf.replace("sf0.01", "sf0.001")
     words = {}
