@@ -62,6 +62,15 @@ def test_rare_phrases_are_counted_by_hash_only():
     assert len(border[3][0]) > 30_000 and 1640 <= sum(len(hashes) for hashes, _ in given(likely).values()) < 2000
 
 
+def test_hashes_of_phrases_common_in_the_sample_are_not_sent(spark, monkeypatch):
+    staged, write = [], phrases.stage
+    monkeypatch.setattr(phrases, "stage", lambda df, name: staged.append((name, write(df, name))) or staged[-1][1])
+    found = phrases.frequent_phrases(documents(spark, ["red green blue"] * 200 + ["rare words"] * 3), least=20, fraction=0.5, filter_bytes=2 ** 16)
+    assert {(r.phrase, r.a) for r in found.collect()} == {("red green blue", 200)}
+    *sampled, last = [table.count() for name, table in staged if name == "phrase-hashes"]
+    assert sum(sampled) == 6 and last == 0
+
+
 def test_best_phrases_do_not_depend_on_buckets(spark):
     rows = [("aa", f"p{i} q", i % 7, 1, 1, 1, i % 5) for i in range(300)]
     table = spark.createDataFrame(rows, "lang STRING, phrase STRING, a LONG, l LONG, r LONG, n LONG, score LONG")
